@@ -74,7 +74,6 @@ def build_weekly_pair_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _affinity(spark: SparkSession, tables_dir: str, item_col: str, weeks: Sequence[int]) -> DataFrame:
     lines = distinct_lines(tables.deliveries(spark, tables_dir), ["client_id", item_col], weeks=weeks)
-    lines = lines.withColumn("demand", F.lit(0).cast("long"))
     return pair_ops.affinity(lines, item_col, weeks)
 
 

@@ -36,11 +36,13 @@ def basket_item_stats(lines: DataFrame, item_col: str) -> DataFrame:
     """Per (week, client, item): number of distinct lines and summed demand.
 
     This one aggregate feeds both the pair generator (line counts) and the demand lags and
-    related scores (demand), so the lines are grouped once per item kind.
+    related scores (demand), so the lines are grouped once per item kind. Without a demand
+    column only the line counts are produced.
     """
-    return (lines.groupBy("week", "client_id", F.col(item_col).alias("item"))
-            .agg(F.count(F.lit(1)).alias("n_lines"),
-                 F.sum("demand").cast("long").alias("demand")))
+    aggs = [F.count(F.lit(1)).alias("n_lines")]
+    if "demand" in lines.columns:
+        aggs.append(F.sum("demand").cast("long").alias("demand"))
+    return lines.groupBy("week", "client_id", F.col(item_col).alias("item")).agg(*aggs)
 
 
 def pairs_from_items(items: DataFrame) -> DataFrame:
