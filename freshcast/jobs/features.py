@@ -20,8 +20,10 @@ def target_lines(lines: DataFrame, target_weeks: Sequence[int]) -> DataFrame:
 
 
 def _lines_for(spark: SparkSession, tables_dir: str, spec: FeatureSpec, with_targets: bool = True) -> DataFrame:
+    """Distinct lines of the weeks the spec reads, de-duplicated once and staged by week."""
     weeks = list(spec.history) + (list(spec.targets) if with_targets else [])
-    return demand_lines(tables.deliveries(spark, tables_dir), weeks=weeks, extra=("line_id",))
+    lines = demand_lines(tables.deliveries(spark, tables_dir), weeks=weeks, extra=("line_id",))
+    return sinks.stage(spark, lines, new_run_dir(spark, "demand_lines"))
 
 
 def labelled_table(lines: DataFrame, spec: FeatureSpec) -> DataFrame:

@@ -15,14 +15,14 @@ from pyspark.sql import functions as F
 
 # Number of range buckets per group for order statistics; bucket edges come from an
 # approximate quantile sketch, so each bucket holds about 1/BUCKETS of the group's rows.
-BUCKETS = 1000
+BUCKETS = 256
 
 
 def _bucketed(counts: DataFrame, group_cols: list[str], value_col: str) -> DataFrame:
     """Add a ``_bucket`` to (group, value, _n) rows: a monotone range bucket of the value."""
     fractions = [i / BUCKETS for i in range(1, BUCKETS)]
     edges = (counts.groupBy(*group_cols)
-             .agg(F.percentile_approx(value_col, fractions, 10 * BUCKETS).alias("_edges")))
+             .agg(F.percentile_approx(value_col, fractions, 4 * BUCKETS).alias("_edges")))
     with_edges = counts.join(edges, group_cols) if group_cols else counts.crossJoin(edges)
     bucket = F.size(F.filter(F.col("_edges"), lambda b: b < F.col(value_col)))
     return with_edges.withColumn("_bucket", bucket).drop("_edges")

@@ -38,3 +38,12 @@ def write_text_folders(df: DataFrame, path: str, folder_col: str, line_col: str
     """
     (df.select(F.col(folder_col), F.col(line_col).alias("value"))
      .write.mode("overwrite").partitionBy(folder_col).text(path))
+
+
+def stage(spark: SparkSession, df: DataFrame, path: str, by: Iterable[str] = ("week",)) -> DataFrame:
+    """Write ``df`` once and read it back: later branches share one scan of a small, clean table
+    instead of each recomputing it, and the lineage is cut, so a lost executor costs a re-read
+    rather than a recomputation from the raw input."""
+    write_partitioned(df, path, by)
+    stored = spark.read.parquet(path)
+    return stored.select(*[F.col(c).cast(df.schema[c].dataType) for c in df.columns])
