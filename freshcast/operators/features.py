@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from freshcast.operators.demand import popularity_window
 from freshcast.operators.pairs import affinity_from_items, basket_item_stats
+from freshcast.operators.skew import split_heavy_join
 from freshcast.spec import FeatureSpec
 
 
@@ -52,7 +53,7 @@ def related_scores(keys: DataFrame, items: DataFrame, weights: DataFrame, item_c
     related_id, demand, weight) where weight is null when j is not related to the key's item.
     """
     basket = items.select("client_id", "slot", F.col("item").alias("related_id"), "demand")
-    joined = keys.join(basket, "client_id")
+    joined = split_heavy_join(keys, basket, ["client_id"], item_col)
     edges = weights.select(F.col("item_id").alias(item_col), "related_id", "weight")
     return joined.join(edges, [item_col, "related_id"], "left")
 

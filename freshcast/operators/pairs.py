@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from freshcast.operators.demand import ITEM_KINDS
+from freshcast.operators.skew import split_heavy_join
 from freshcast.schema import BASKET_FIELDS
 
 
@@ -49,11 +50,12 @@ def pairs_from_items(items: DataFrame) -> DataFrame:
     """Pair rows (week, client_id, item_a, item_b) from distinct basket items.
 
     A basket yields one row per pair of distinct items a < b, and one (a, a) row for each item
-    it holds two or more lines of.
+    it holds two or more lines of. A basket with very many distinct items is paired in several
+    tasks (``skew.split_heavy_join``).
     """
     left = items.select("week", "client_id", F.col("item").alias("item_a"))
     right = items.select("week", "client_id", F.col("item").alias("item_b"))
-    distinct_pairs = (left.join(right, ["week", "client_id"])
+    distinct_pairs = (split_heavy_join(left, right, ["week", "client_id"], "item_a")
                       .where(F.col("item_a") < F.col("item_b")))
     repeated = (items.where(F.col("n_lines") >= 2)
                 .select("week", "client_id", F.col("item").alias("item_a"),

@@ -67,3 +67,17 @@ def test_target_must_follow_history():
     import pytest
     with pytest.raises(ValueError):
         FeatureSpec(history=(3, 5), targets=(4,))
+
+
+def test_heavy_groups_split_give_same_rows(spark, monkeypatch):
+    from freshcast.operators import skew
+    lines = golden_lines(spark)
+    spec = FeatureSpec(history=(3, 4), targets=(5,))
+    targets = lines.where("week = 5").select("line_id", "client_id", "product_id", "depot_id",
+                                             F.col("demand").alias("label"))
+    plain = sorted(features.feature_table(lines, targets, spec, carry=["line_id", "label"]).collect())
+    plain_pairs = sorted(pairs.weekly_pair_counts(lines).collect())
+    monkeypatch.setattr(skew, "HEAVY_ROWS", 1)
+    monkeypatch.setattr(skew, "PARTS", 3)
+    assert sorted(features.feature_table(lines, targets, spec, carry=["line_id", "label"]).collect()) == plain
+    assert sorted(pairs.weekly_pair_counts(lines).collect()) == plain_pairs
