@@ -3,8 +3,6 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
-
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -29,22 +27,26 @@ def approx_quantiles(df: DataFrame, group_cols: list[str], col: str, quantiles:
                                               for i, name in enumerate(quantiles)])
 
 
-def _reduce_counters(counts: pd.Series, k: int) -> pd.Series:
-    """Misra-Gries reduction: subtract the (k+1)-th largest count, keep what stays positive."""
-    if len(counts) <= k:
-        return counts
-    cut = counts.nlargest(k + 1).iloc[-1]
-    kept = counts - cut
-    return kept[kept > 0]
+def _misra_gries(k: int):
+    """The per-partition summary function.
 
+    It is self-contained (it refers only to pandas and ``k``), so it is shipped to executors by
+    value and needs no library installed there.
+    """
+    def summarize(batches):
+        def reduce(counts):
+            # Misra-Gries reduction: subtract the (k+1)-th largest count, keep what stays positive.
+            if len(counts) <= k:
+                return counts
+            cut = counts.nlargest(k + 1).iloc[-1]
+            kept = counts - cut
+            return kept[kept > 0]
 
-def _misra_gries(k: int):
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         counters = None
         for batch in batches:
             local = batch.groupby(["item_a", "item_b"]).size()
             counters = local if counters is None else counters.add(local, fill_value=0)
-            counters = _reduce_counters(counters.astype("int64"), k)
+            counters = reduce(counters.astype("int64"))
         out = None if counters is None else counters.rename("count").reset_index()
         if out is None or out.empty:
             out = pd.DataFrame({"item_a": pd.Series(dtype="int64"), "item_b": pd.Series(dtype="int64"),

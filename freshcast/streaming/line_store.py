@@ -39,12 +39,18 @@ class LineStore:
         return self.spark.read.parquet(self.path)
 
     def new_lines(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        """The batch's lines whose line_id no earlier batch stored, one row per line_id."""
+        """The batch's lines whose line_id no earlier batch stored, one row per line_id.
+
+        Copies of a line share its week, so only the stored partitions of the batch's weeks are
+        read (partition pruning), not the whole store.
+        """
         fresh = batch.dropDuplicates(["line_id", "week"])
         stored = self.stored()
         if stored is None:
             return fresh
-        earlier = stored.where(F.col("batch") < batch_id).select("line_id", "week")
+        weeks = [r["week"] for r in fresh.select("week").distinct().collect()]
+        earlier = (stored.where(F.col("week").isin(weeks) & (F.col("batch") < batch_id))
+                   .select("line_id", "week"))
         return fresh.join(earlier, ["line_id", "week"], "left_anti")
 
     def add(self, lines: DataFrame, batch_id: int) -> None:
