@@ -1,5 +1,7 @@
 """Physical plans: filters reach the scan, no Python in the hot path, no Cartesian products."""
 
+import re
+
 from freshcast.jobs import aggregates, features
 
 
@@ -12,7 +14,8 @@ def test_training_table_plan(spark, small_dir):
     text = plan_text(table)
     assert "CartesianProduct" not in text and "BroadcastNestedLoopJoin" not in text
     assert "BatchEvalPython" not in text and "ArrowEvalPython" not in text
-    assert "PushedFilters: [In(week" in text or "PushedFilters: [IsNotNull(week), In(week" in text
+    # The feature plan reads the de-duplicated lines staged by week: weeks are pruned as partitions.
+    assert re.search(r"PartitionFilters: \[[^\]]*week", text)
 
 
 def test_popularity_window_prunes_columns_and_weeks(spark, small_dir):
