@@ -33,6 +33,16 @@ def client_baskets(lines: DataFrame) -> DataFrame:
             .agg(F.sort_array(F.collect_list(element)).alias("lines")))
 
 
+def client_item_lists(lines: DataFrame, item_col: str) -> DataFrame:
+    """Per (week, client_id): the client's (item, demand) entries, one per line, sorted.
+
+    The list form of a basket restricted to one item kind, for consumers that want it nested;
+    the aggregates in this module work on ``basket_item_stats`` instead.
+    """
+    entry = F.struct(F.col(item_col).alias("item_id"), F.col("demand"))
+    return lines.groupBy("week", "client_id").agg(F.sort_array(F.collect_list(entry)).alias("items"))
+
+
 def basket_item_stats(lines: DataFrame, item_col: str) -> DataFrame:
     """Per (week, client, item): number of distinct lines and summed demand.
 

@@ -28,8 +28,9 @@ def int_list_line(count: int) -> str:
 
 
 def folder_of(path: Column) -> Column:
-    """The name of the folder that holds the file."""
-    return F.regexp_extract(path, r"([^/]+)/[^/]*$", 1)
+    """The name of the folder that holds the file; in a partitioned layout (``folder=<name>``,
+    as the text exports write) the part after ``=``."""
+    return F.regexp_extract(path, r"(?:[^/]*=)?([^/=]+)/[^/]*$", 1)
 
 
 def _split(lines: DataFrame, ok: Column, reason: str) -> tuple[DataFrame, DataFrame]:
