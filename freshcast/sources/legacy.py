@@ -1,7 +1,7 @@
 """Importers for the text files an earlier run left behind.
 
-Input is a line table (path, line_no, line), one row per text line, as produced by reading the
-files with ``spark.read.text`` plus the file name and line number. The week and the kind of
+Input is a line table (path, line_no, line), one row per text line, as ``sources.files.read_lines``
+produces from text files. The week and the kind of
 each file come from its folder name. Each importer returns ``(rows, rejects)``: well-formed
 lines as typed rows, and malformed lines as (path, line_no, reason). Parsing is whole-line
 regular-expression validation followed by splitting, all in built-in expressions.
