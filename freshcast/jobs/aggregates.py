@@ -19,7 +19,7 @@ from freshcast.schema import BASKET_FIELDS, DELIVERY_COLUMNS, REQUEST_COLUMNS
 from freshcast.session import new_run_dir
 from freshcast.sources import sinks, tables
 
-REFERENCE_HISTORY = (3, 4, 5, 6, 7)
+DEFAULT_HISTORY = (3, 4, 5, 6, 7)
 
 
 def client_product_demand(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -35,14 +35,14 @@ def client_depot_demand(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def product_popularity_window(spark: SparkSession, tables_dir: str,
-                              weeks: Sequence[int] = REFERENCE_HISTORY) -> DataFrame:
+                              weeks: Sequence[int] = DEFAULT_HISTORY) -> DataFrame:
     """Product demand summed over the history weeks (product_id, popularity)."""
     lines = demand_lines(tables.deliveries(spark, tables_dir), weeks=weeks)
     return demand_ops.popularity_window(lines, "product_id", weeks)
 
 
 def depot_popularity_window(spark: SparkSession, tables_dir: str,
-                            weeks: Sequence[int] = REFERENCE_HISTORY) -> DataFrame:
+                            weeks: Sequence[int] = DEFAULT_HISTORY) -> DataFrame:
     """Depot demand summed over the history weeks (depot_id, popularity)."""
     lines = demand_lines(tables.deliveries(spark, tables_dir), weeks=weeks)
     return demand_ops.popularity_window(lines, "depot_id", weeks)
@@ -78,13 +78,13 @@ def _affinity(spark: SparkSession, tables_dir: str, item_col: str, weeks: Sequen
 
 
 def product_affinity(spark: SparkSession, tables_dir: str,
-                     weeks: Sequence[int] = REFERENCE_HISTORY) -> DataFrame:
+                     weeks: Sequence[int] = DEFAULT_HISTORY) -> DataFrame:
     """Symmetric product affinity over the history weeks (item_id, related_id, weight)."""
     return _affinity(spark, tables_dir, "product_id", weeks)
 
 
 def depot_affinity(spark: SparkSession, tables_dir: str,
-                   weeks: Sequence[int] = REFERENCE_HISTORY) -> DataFrame:
+                   weeks: Sequence[int] = DEFAULT_HISTORY) -> DataFrame:
     """Symmetric depot affinity over the history weeks (item_id, related_id, weight)."""
     return _affinity(spark, tables_dir, "depot_id", weeks)
 

@@ -13,7 +13,7 @@ from freshcast.schema import FEATURE_COLUMNS
 from freshcast.session import new_run_dir
 from freshcast.sources import legacy, sinks, tables
 
-REFERENCE_HISTORY = (3, 4, 5, 6, 7)
+DEFAULT_HISTORY = (3, 4, 5, 6, 7)
 
 
 def report_rejects(spark: SparkSession, rejects: DataFrame, name: str) -> str:
@@ -93,8 +93,8 @@ def slice_rows(spark: SparkSession, tables_dir: str, start: int = 10, end: int =
     return rows.select("horizon", "position", "path", "line_no")
 
 
-# Holdout size used for the legacy training rows when no other is given. The original runs
-# held out 10,000 rows of a far larger file; this is sized for the bundled sample folders.
+# Holdout size used for the legacy training rows when no other is given. Full-size feature
+# files hold out 10,000 rows; this default suits sample folders of a few hundred rows.
 LEGACY_HOLDOUT_ROWS = 100
 
 
@@ -111,14 +111,14 @@ def head_rows(spark: SparkSession, tables_dir: str, nrow: int = 100) -> DataFram
 
 
 def legacy_affinity_from_pair_files(spark: SparkSession, tables_dir: str,
-                                    weeks: Sequence[int] = REFERENCE_HISTORY) -> DataFrame:
+                                    weeks: Sequence[int] = DEFAULT_HISTORY) -> DataFrame:
     """Symmetric product and depot affinity from legacy weekly pair-count files over the weeks."""
     pairs = import_legacy_pair_counts(spark, tables_dir).where(F.col("week").isin(list(weeks)))
     return pair_ops.symmetric_weights(pairs, count_col="clients", keys=["kind"])
 
 
 def legacy_popularity_window(spark: SparkSession, tables_dir: str,
-                             weeks: Sequence[int] = REFERENCE_HISTORY) -> DataFrame:
+                             weeks: Sequence[int] = DEFAULT_HISTORY) -> DataFrame:
     """Product and depot popularity summed from legacy weekly popularity files over the weeks."""
     rows = import_legacy_popularity(spark, tables_dir).where(F.col("week").isin(list(weeks)))
     return (rows.groupBy("kind", "item_id")

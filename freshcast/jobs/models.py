@@ -15,8 +15,8 @@ from freshcast.session import new_run_dir
 # Request week -> horizon of the model that forecasts it.
 WEEK_HORIZON = {10: HORIZON_NEXT_WEEK, 11: HORIZON_TWO_WEEKS}
 
-# Holdout size for tables built from the delivery lines, when no other is given. The original
-# runs held out 10,000 rows of a far larger table; this is sized for the bundled sample folders.
+# Holdout size for tables built from the delivery lines, when no other is given. Full-size
+# tables hold out 10,000 rows; this default suits sample folders of a few thousand rows.
 DELIVERY_HOLDOUT_ROWS = 1000
 
 
