@@ -99,7 +99,7 @@ def build_client_baskets(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def partition_sales_by_week(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Distinct sales lines stored as a table partitioned by week (rerun overwrites)."""
+    """Distinct sales lines stored as a table partitioned by week (each run writes a new table)."""
     lines = distinct_lines(tables.deliveries(spark, tables_dir), DELIVERY_COLUMNS)
     path = new_run_dir(spark, "sales_by_week")
     sinks.write_partitioned(lines, path, by=("week",))
@@ -108,7 +108,7 @@ def partition_sales_by_week(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def partition_requests_by_week(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Forecast requests stored as a table partitioned by request week (rerun overwrites)."""
+    """Forecast requests stored as a table partitioned by request week (each run writes a new table)."""
     requests = tables.forecast_requests(spark, tables_dir).select(*REQUEST_COLUMNS)
     path = new_run_dir(spark, "requests_by_week")
     sinks.write_partitioned(requests, path, by=("week",))

@@ -71,7 +71,7 @@ def persist_and_reload_model(spark: SparkSession, tables_dir: str,
     reloaded = model_ops.load_model(trained.paths[HORIZON_NEXT_WEEK])
     fresh_rows = import_legacy_scoring_rows(fresh, tables_dir).where(F.col("week") == 10)
     after_path = new_run_dir(spark, "reloaded_predictions")
-    model_ops.predict(reloaded, fresh_rows, keep).write.mode("overwrite").parquet(after_path)
+    model_ops.predict(reloaded, fresh_rows, keep).write.mode("errorifexists").parquet(after_path)
     after = spark.read.parquet(after_path).withColumnRenamed("prediction", "after")
     return before.join(after.select("path", "line_no", "after"), ["path", "line_no"]).select(
         "path", "line_no", "id", "before", "after")

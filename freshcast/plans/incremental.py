@@ -39,9 +39,9 @@ class AffinityTable:
         return table.select("item_id", "related_id", "weight")
 
     def write(self, weights: DataFrame, version: int) -> None:
+        """Add ``weights`` as a new version; earlier versions are kept, readers take the latest."""
         (weights.select("item_id", "related_id", "weight", F.lit(int(version)).alias("version"))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("version").parquet(self.path))
+         .write.mode("append").partitionBy("version").parquet(self.path))
 
     def slide(self, lines: DataFrame, item_col: str, drop_week: int, add_week: int) -> None:
         """Replace the stored weights by those of the window without ``drop_week`` and with ``add_week``."""

@@ -14,6 +14,8 @@ re-running a merge that stopped half-way, gives the same tables.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -55,8 +57,8 @@ class WeeklyAggregateStore:
                     .join(F.broadcast(weeks), "week", "left_semi")
                     .join(touched, keys, "left_anti"))
             updated = kept.unionByName(fresh.select(*kept.columns))
-        staging = f"{self.root}/_staging/{path.rsplit('/', 1)[-1]}/merge={merge_id}"
-        updated.write.mode("overwrite").parquet(staging)
+        staging = f"{self.root}/_staging/{path.rsplit('/', 1)[-1]}/merge={merge_id}-{uuid.uuid4().hex[:8]}"
+        updated.write.mode("errorifexists").parquet(staging)
         write_partitions(self.spark.read.parquet(staging), path, partition_cols)
 
     def merge(self, lines: DataFrame, merge_id: int) -> None:

@@ -1,6 +1,7 @@
 """Writing tables: Parquet partitioned by week, text folders and the forecast CSV.
 
-Every writer overwrites its target, so a rerun replaces earlier output instead of appending.
+Every writer creates its target folder and fails if it already exists: a run writes into a
+folder of its own (``session.new_run_dir``), so a rerun never appends to, nor deletes, earlier output.
 Writes run in parallel from the executors; nothing is funnelled through one task.
 """
 
@@ -13,17 +14,17 @@ from pyspark.sql import functions as F
 
 
 def write_partitioned(df: DataFrame, path: str, by: Iterable[str] = ("week",)) -> None:
-    """Overwrite ``path`` with ``df`` as Parquet, one folder per value of ``by``.
+    """Write ``df`` to the new folder ``path`` as Parquet, one sub-folder per value of ``by``.
 
     No shuffle is added: the writer sorts each task's rows by the partition columns, so a task
     writes at most one file per partition value, and a large week is written by many tasks.
     """
-    df.write.mode("overwrite").partitionBy(*list(by)).parquet(path)
+    df.write.mode("errorifexists").partitionBy(*list(by)).parquet(path)
 
 
 def write_table(df: DataFrame, path: str) -> None:
-    """Overwrite ``path`` with ``df`` as Parquet."""
-    df.write.mode("overwrite").parquet(path)
+    """Write ``df`` to the new folder ``path`` as Parquet."""
+    df.write.mode("errorifexists").parquet(path)
 
 
 def read_back(spark: SparkSession, path: str) -> DataFrame:
@@ -31,13 +32,13 @@ def read_back(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_text_folders(df: DataFrame, path: str, folder_col: str, line_col: str = "line") -> None:
-    """Write ``line_col`` as text, one sub-folder per value of ``folder_col`` (overwrite).
+    """Write ``line_col`` as text into the new folder ``path``, one sub-folder per value of ``folder_col``.
 
     The folder column becomes a ``<folder_col>=<value>`` directory, the partitioned layout any
     Spark reader can prune.
     """
     (df.select(F.col(folder_col), F.col(line_col).alias("value"))
-     .write.mode("overwrite").partitionBy(folder_col).text(path))
+     .write.mode("errorifexists").partitionBy(folder_col).text(path))
 
 
 def stage(spark: SparkSession, df: DataFrame, path: str, by: Iterable[str] = ("week",)) -> DataFrame:
