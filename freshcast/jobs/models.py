@@ -7,10 +7,13 @@ from pyspark.sql import functions as F
 
 from freshcast.jobs import features as feature_jobs
 from freshcast.jobs.legacy import LEGACY_HOLDOUT_ROWS, holdout_roles, import_legacy_scoring_rows, training_rows
+from freshcast.operators.evaluation import validation_report, with_errors
+from freshcast.operators.lines import distinct_lines
 from freshcast.plans import horizons
 from freshcast.plans import model as model_ops
 from freshcast.schema import FEATURE_COLUMNS, HORIZON_NEXT_WEEK, HORIZON_TWO_WEEKS
 from freshcast.session import new_run_dir
+from freshcast.sources import tables
 
 # Request week -> horizon of the model that forecasts it.
 WEEK_HORIZON = {10: HORIZON_NEXT_WEEK, 11: HORIZON_TWO_WEEKS}
@@ -99,9 +102,9 @@ def forecast_horizons(spark: SparkSession, tables_dir: str, holdout_rows: int =
 def train_delivery_models(spark: SparkSession, tables_dir: str,
                           holdout_rows: int = DELIVERY_HOLDOUT_ROWS) -> horizons.HorizonModels:
     """Build both labelled tables, hold out the first rows by line_id, fit and save per horizon."""
-    tables = {HORIZON_NEXT_WEEK: feature_jobs.training_table_next_week(spark, tables_dir),
-              HORIZON_TWO_WEEKS: feature_jobs.training_table_two_weeks(spark, tables_dir)}
-    splits = {h: horizons.split_by_key(t, "line_id", holdout_rows) for h, t in tables.items()}
+    labelled = {HORIZON_NEXT_WEEK: feature_jobs.training_table_next_week(spark, tables_dir),
+                HORIZON_TWO_WEEKS: feature_jobs.training_table_two_weeks(spark, tables_dir)}
+    splits = {h: horizons.split_by_key(t, "line_id", holdout_rows) for h, t in labelled.items()}
     return horizons.train_horizons(spark, splits, FEATURE_COLUMNS, ["line_id"],
                                    new_run_dir(spark, "delivery_models"))
 
@@ -123,3 +126,16 @@ def forecast_requests_csv(spark: SparkSession, tables_dir: str,
     out = horizons.forecast_weeks(scoring, week_models, ["id", "week"])
     horizons.write_forecast_csv(out, new_run_dir(spark, "forecast_csv"), ["week", "id"])
     return out.select("id", "forecast")
+
+
+def forecast_error_by_depot(spark: SparkSession, tables_dir: str,
+                            holdout_rows: int = DELIVERY_HOLDOUT_ROWS) -> DataFrame:
+    """Validation metrics of the per-horizon models for each depot's holdout lines.
+
+    One row per (horizon, depot_id): rows, R², MSE, RMS relative error, total bias and error
+    percentiles, to show at which depots forecasts fail. The depot comes from the line itself.
+    """
+    holdout = model_ops.with_truncated(train_delivery_models(spark, tables_dir, holdout_rows).holdout)
+    depots = distinct_lines(tables.deliveries(spark, tables_dir), ["depot_id"], weeks=(8, 9))
+    scored = with_errors(holdout.join(depots.select("line_id", "depot_id"), "line_id"))
+    return validation_report(scored, group_cols=("horizon", "depot_id"))

@@ -49,3 +49,20 @@ def test_percentiles_match_brute_force(spark):
         target = int(len(errors) * q)
         ranks = [i for i, e in enumerate(errors) if e == approx[name]]
         assert min(abs(i - target) for i in ranks) <= 0.005 * len(errors) + 1
+
+
+def test_grouped_percentiles_match_brute_force(spark):
+    import random
+    rnd = random.Random(9)
+    data = [(i, f"g{rnd.randint(0, 6)}", rnd.randint(0, 12), rnd.uniform(-2, 15)) for i in range(1500)]
+    df = evaluation.with_errors(spark.createDataFrame(data, "row_id long, horizon string, demand long, prediction double"))
+    by_group = {}
+    for r in df.collect():
+        by_group.setdefault(r.horizon, []).append(r.e)
+    got = {r.horizon: r for r in evaluation.validation_report(df).collect()}
+    assert set(got) == set(by_group)
+    for group, errors in by_group.items():
+        errors.sort()
+        assert got[group].rows == len(errors)
+        for name, q in evaluation.ERROR_QUANTILES.items():
+            assert got[group][name] == errors[int(len(errors) * q)]
