@@ -80,15 +80,15 @@ def heavy_pairs(pairs: DataFrame, support: float, error: float) -> DataFrame:
     f < (support - error) * N. ``count_estimate`` lies in [f - error * N, f].
     """
     k = math.ceil(1.0 / error)
-    total = pairs.agg(F.count(F.lit(1)).alias("n"))
+    total = pairs.agg(F.count(F.lit(1)).alias("n")).first()["n"]
     local = pairs.select("item_a", "item_b").mapInPandas(
         _misra_gries(k), "item_a long, item_b long, count long")
     merged = local.groupBy("item_a", "item_b").agg(F.sum("count").alias("count"))
+    # The (k+1)-th largest merged count: a bounded top-(k+1), one number to the driver.
     kth = (merged.orderBy(F.desc("count")).limit(k + 1)
-           .agg(F.when(F.count(F.lit(1)) > k, F.min("count")).otherwise(F.lit(0)).alias("cut")))
-    estimates = merged.crossJoin(F.broadcast(kth)).select(
-        "item_a", "item_b", (F.col("count") - F.col("cut")).alias("count_estimate"))
-    return (estimates.crossJoin(F.broadcast(total))
-            .where(F.col("count_estimate") >= (support - error) * F.col("n"))
+           .agg(F.count(F.lit(1)).alias("kept"), F.min("count").alias("smallest")).first())
+    cut = kth["smallest"] if kth["kept"] > k else 0
+    estimates = merged.select("item_a", "item_b", (F.col("count") - F.lit(cut)).alias("count_estimate"))
+    return (estimates.where(F.col("count_estimate") >= F.lit((support - error) * total))
             .where(F.col("count_estimate") > 0)
             .select("item_a", "item_b", F.col("count_estimate").cast("double")))

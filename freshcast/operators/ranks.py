@@ -21,9 +21,8 @@ BUCKETS = 256
 def _bucketed(counts: DataFrame, group_cols: list[str], value_col: str) -> DataFrame:
     """Add a ``_bucket`` to (group, value, _n) rows: a monotone range bucket of the value."""
     fractions = [i / BUCKETS for i in range(1, BUCKETS)]
-    edges = (counts.groupBy(*group_cols)
-             .agg(F.percentile_approx(value_col, fractions, 4 * BUCKETS).alias("_edges")))
-    with_edges = counts.join(edges, group_cols) if group_cols else counts.crossJoin(edges)
+    sketch = F.percentile_approx(value_col, fractions, 4 * BUCKETS).alias("_edges")
+    with_edges = counts.join(counts.groupBy(*group_cols).agg(sketch), group_cols)
     bucket = F.size(F.filter(F.col("_edges"), lambda b: b < F.col(value_col)))
     return with_edges.withColumn("_bucket", bucket).drop("_edges")
 
@@ -71,6 +70,9 @@ def exact_quantiles(df: DataFrame, group_cols: Sequence[str], value_col: str,
                     quantiles: dict[str, float]) -> DataFrame:
     """One row per group with a column per quantile: the element at index floor(n*q)."""
     group_cols = list(group_cols)
+    if not group_cols:
+        whole = exact_quantiles(df.withColumn("_group", F.lit(0)), ["_group"], value_col, quantiles)
+        return whole.drop("_group")
     ranks = quantile_ranks(df, group_cols, quantiles)
     values = values_at_ranks(df, group_cols, value_col, ranks)
     wide = values.groupBy(*group_cols).pivot("name", list(quantiles)).agg(F.first("value"))

@@ -66,3 +66,12 @@ def test_grouped_percentiles_match_brute_force(spark):
         assert got[group].rows == len(errors)
         for name, q in evaluation.ERROR_QUANTILES.items():
             assert got[group][name] == errors[int(len(errors) * q)]
+
+
+def test_ungrouped_exact_quantiles(spark):
+    from freshcast.operators.ranks import exact_quantiles
+    values = [float(v % 37) for v in range(1001)]
+    df = spark.createDataFrame([(v,) for v in values], "x double")
+    got = exact_quantiles(df, [], "x", {"p50": 0.5, "p90": 0.9}).first()
+    ordered = sorted(values)
+    assert (got.p50, got.p90) == (ordered[500], ordered[900])
