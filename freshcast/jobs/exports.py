@@ -62,8 +62,8 @@ TRAINING_TEXT_FOLDERS = {HORIZON_NEXT_WEEK: "week34567to8Formated", HORIZON_TWO_
 def export_feature_rows_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Both training tables as '[f1, ..., f32, label]' lines in their legacy folders."""
     parts = []
-    for horizon, table in ((HORIZON_NEXT_WEEK, features.training_table_next_week(spark, tables_dir)),
-                           (HORIZON_TWO_WEEKS, features.training_table_two_weeks(spark, tables_dir))):
+    by_target = features.training_tables(spark, tables_dir)
+    for horizon, table in ((HORIZON_NEXT_WEEK, by_target[8]), (HORIZON_TWO_WEEKS, by_target[9])):
         line = text_forms.int_list_line([F.col(c) for c in [*FEATURE_COLUMNS, "demand"]])
         parts.append(table.select(F.lit(horizon).alias("horizon"), "line_id", line.alias("line"),
                                   F.lit(TRAINING_TEXT_FOLDERS[horizon]).alias("folder")))

@@ -34,6 +34,29 @@ def labelled_table(lines: DataFrame, spec: FeatureSpec) -> DataFrame:
     return table.select("line_id", *spec.columns, F.col("label").cast("long").alias("demand"))
 
 
+def labelled_tables(lines: DataFrame, history, targets) -> dict[int, DataFrame]:
+    """Labelled tables of several target weeks that share one history, built in one pass.
+
+    The history's item statistics, affinity and popularity are computed once for all targets;
+    the result is stored once and split by target week.
+    """
+    spec = FeatureSpec(history=tuple(history), targets=tuple(targets))
+    rows = target_lines(lines, spec.targets).select(
+        "line_id", "week", "client_id", "product_id", "depot_id", F.col("demand").alias("label"))
+    table = feature_ops.feature_table(lines, rows, spec, carry=["line_id", "week", "label"])
+    table = table.select("line_id", F.col("week").alias("target_week"), *spec.columns,
+                         F.col("label").cast("long").alias("demand"))
+    spark = lines.sparkSession
+    stored = sinks.stage(spark, table, new_run_dir(spark, "labelled_tables"), by=("target_week",))
+    return {int(w): stored.where(F.col("target_week") == int(w)).drop("target_week") for w in spec.targets}
+
+
+def training_tables(spark: SparkSession, tables_dir: str) -> dict[int, DataFrame]:
+    """The next-week (target 8) and two-weeks (target 9) tables from one shared history pass."""
+    spec = FeatureSpec(history=NEXT_WEEK.history, targets=NEXT_WEEK.targets + TWO_WEEKS.targets)
+    return labelled_tables(_lines_for(spark, tables_dir, spec), spec.history, spec.targets)
+
+
 def training_table_for_weeks(spark: SparkSession, tables_dir: str,
                              history: Sequence[int] = (4, 6, 8), target: int = 9) -> DataFrame:
     """Labelled feature table for any ordered history (gaps allowed) and a later target week."""

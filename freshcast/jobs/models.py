@@ -13,6 +13,7 @@ from freshcast.plans import horizons
 from freshcast.plans import model as model_ops
 from freshcast.schema import FEATURE_COLUMNS, HORIZON_NEXT_WEEK, HORIZON_TWO_WEEKS
 from freshcast.session import new_run_dir
+from freshcast.spec import NEXT_WEEK, TWO_WEEKS
 from freshcast.sources import tables
 
 # Request week -> horizon of the model that forecasts it.
@@ -102,8 +103,9 @@ def forecast_horizons(spark: SparkSession, tables_dir: str, holdout_rows: int =
 def train_delivery_models(spark: SparkSession, tables_dir: str,
                           holdout_rows: int = DELIVERY_HOLDOUT_ROWS) -> horizons.HorizonModels:
     """Build both labelled tables, hold out the first rows by line_id, fit and save per horizon."""
-    labelled = {HORIZON_NEXT_WEEK: feature_jobs.training_table_next_week(spark, tables_dir),
-                HORIZON_TWO_WEEKS: feature_jobs.training_table_two_weeks(spark, tables_dir)}
+    by_target = feature_jobs.training_tables(spark, tables_dir)
+    labelled = {HORIZON_NEXT_WEEK: by_target[NEXT_WEEK.targets[0]],
+                HORIZON_TWO_WEEKS: by_target[TWO_WEEKS.targets[0]]}
     splits = {h: horizons.split_by_key(t, "line_id", holdout_rows) for h, t in labelled.items()}
     return horizons.train_horizons(spark, splits, FEATURE_COLUMNS, ["line_id"],
                                    new_run_dir(spark, "delivery_models"))

@@ -63,3 +63,10 @@ def test_validation_report_matches_reference_sql(spark, medium_dir):
 @pytest.mark.parametrize("name", ["training_table_next_week", "scoring_table"])
 def test_feature_tables_at_larger_scale(spark, medium_dir, name):
     compare(CASES[name](spark, medium_dir), duck(medium_dir), reference_sql.load(name))
+
+
+def test_one_pass_training_tables_match_reference_sql(spark, small_dir):
+    both = features.training_tables(spark, small_dir)
+    con = duck(small_dir)
+    compare(both[8], con, reference_sql.load("training_table_next_week"))
+    compare(both[9], con, reference_sql.load("training_table_two_weeks"))
