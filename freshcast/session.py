@@ -33,6 +33,14 @@ def build_session(master: str = "local[*]", app_name: str = "freshcast",
     return spark
 
 
+def _context(spark: SparkSession):
+    """The SparkContext of a classic session (None for a remote, Connect-style session)."""
+    try:
+        return spark.sparkContext
+    except Exception:
+        return None
+
+
 def work_dir(spark: SparkSession) -> str:
     """The shared folder for staged tables and streaming checkpoints.
 
@@ -40,14 +48,15 @@ def work_dir(spark: SparkSession) -> str:
     can reach. Only when it is unset (a local run or a test) is a fresh local folder created and
     registered, so that ``DataFrame.checkpoint`` also works.
     """
+    context = _context(spark)
     configured = spark.conf.get("spark.checkpoint.dir", None)
-    if not configured:
-        configured = spark.sparkContext.getCheckpointDir()
+    if not configured and context is not None:
+        configured = context.getCheckpointDir()
     if not configured:
         configured = tempfile.mkdtemp(prefix="freshcast-")
         spark.conf.set("spark.checkpoint.dir", configured)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(configured)
+    if context is not None and not context.getCheckpointDir():
+        context.setCheckpointDir(configured)
     return configured.rstrip("/")
 
 
