@@ -1,0 +1 @@
+"""Column expressions: number parsing, prediction post-processing and legacy text forms."""

@@ -1,0 +1 @@
+"""Named jobs, each a function of (spark, tables_dir) returning a DataFrame."""

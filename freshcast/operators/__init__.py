@@ -1,0 +1 @@
+"""DataFrame building blocks: clean lines, demand, pairs and affinity, features, ranks, metrics."""

@@ -1,0 +1 @@
+"""Readers of stored tables and files, parsers of uploaded and legacy text, and writers."""
