@@ -56,31 +56,35 @@ def basket_item_stats(lines: DataFrame, item_col: str) -> DataFrame:
     return lines.groupBy("week", "client_id", F.col(item_col).alias("item")).agg(*aggs)
 
 
-def pairs_from_items(items: DataFrame) -> DataFrame:
-    """Pair rows (week, client_id, item_a, item_b) from distinct basket items.
+def pairs_from_items(items: DataFrame, keys: Iterable[str] = ("week", "client_id")) -> DataFrame:
+    """Pair rows (keys..., item_a, item_b) from distinct basket items.
 
     A basket yields one row per pair of distinct items a < b, and one (a, a) row for each item
     it holds two or more lines of. A basket with very many distinct items is paired in several
     tasks (``skew.split_heavy_join``).
     """
-    left = items.select("week", "client_id", F.col("item").alias("item_a"))
-    right = items.select("week", "client_id", F.col("item").alias("item_b"))
-    distinct_pairs = (split_heavy_join(left, right, ["week", "client_id"], "item_a")
+    keys = list(keys)
+    left = items.select(*keys, F.col("item").alias("item_a"))
+    right = items.select(*keys, F.col("item").alias("item_b"))
+    distinct_pairs = (split_heavy_join(left, right, keys, "item_a")
                       .where(F.col("item_a") < F.col("item_b")))
     repeated = (items.where(F.col("n_lines") >= 2)
-                .select("week", "client_id", F.col("item").alias("item_a"),
-                        F.col("item").alias("item_b")))
+                .select(*keys, F.col("item").alias("item_a"), F.col("item").alias("item_b")))
     return distinct_pairs.unionByName(repeated)
 
 
 def basket_pairs(lines: DataFrame) -> DataFrame:
-    """Pair rows of products and depots alike: (kind, week, client_id, item_a, item_b)."""
-    parts = []
-    for kind, item_col in ITEM_KINDS.items():
-        items = basket_item_stats(lines, item_col)
-        parts.append(pairs_from_items(items).withColumn("kind", F.lit(kind)))
-    out = parts[0].unionByName(parts[1])
-    return out.select("kind", "week", "client_id", "item_a", "item_b")
+    """Pair rows of products and depots alike: (kind, week, client_id, item_a, item_b).
+
+    Each line is emitted once per item kind, so one aggregate and one self-join, keyed by kind
+    as well, serve both kinds.
+    """
+    kinds = F.array(*[F.struct(F.lit(kind).alias("kind"), F.col(col).alias("item"))
+                      for kind, col in ITEM_KINDS.items()])
+    items = (lines.select("week", "client_id", F.inline(kinds))
+             .groupBy("kind", "week", "client_id", "item").agg(F.count(F.lit(1)).alias("n_lines")))
+    return pairs_from_items(items, ["kind", "week", "client_id"]).select(
+        "kind", "week", "client_id", "item_a", "item_b")
 
 
 def pair_counts(pairs: DataFrame, keys: Iterable[str] = ("kind", "week")) -> DataFrame:
