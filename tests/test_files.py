@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from freshcast.jobs.exports import TRAINING_TEXT_FOLDERS
 from freshcast.operators import pairs
-from freshcast.schema import FEATURE_COLUMNS
+from freshcast.schema import BASKET_FIELDS, FEATURE_COLUMNS
 from freshcast.sources import files, legacy, sinks
 from freshcast.functions import text_forms
 
@@ -45,3 +45,21 @@ def test_pair_and_training_text_round_trip(spark, tmp_path):
     assert bad.count() == 0
     got = parsed.first()
     assert [got[c] for c in FEATURE_COLUMNS] + [got["demand"]] == values
+
+
+def test_basket_text_round_trip(spark):
+    rows = [(0, 3, 7, 10, 1, 100, 2, 20.5, 0, 0.0, 2), (1, 3, 7, 10, 1, 200, 4, 1.25e7, 1, 3.75, 3),
+            (2, 3, 8, 20, 4, 100, 1, 0.1, 0, 0.0, 0)]
+    lines = spark.createDataFrame(rows, "line_id long, week int, client_id long, depot_id long, channel_id long, "
+                                        "product_id long, sale_units long, sale_amount double, return_units long, "
+                                        "return_amount double, demand long")
+    baskets = pairs.client_baskets(lines)
+    text = baskets.select(F.lit("legacy/week3objectoutput/part-00000").alias("path"),
+                          F.col("client_id").alias("line_no"),
+                          text_forms.basket_line(F.col("client_id"), F.col("lines"), BASKET_FIELDS,
+                                                 {"sale_amount", "return_amount"}).alias("line"))
+    back, bad = legacy.import_baskets(text)
+    assert bad.count() == 0
+    got = sorted((r.client_id, r.depot_id, r.channel_id, r.product_id, r.sale_units, r.sale_amount,
+                  r.return_units, r.return_amount, r.demand) for r in back.collect())
+    assert got == sorted((r[2], *r[3:]) for r in rows)
