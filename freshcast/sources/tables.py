@@ -34,3 +34,10 @@ def legacy_outputs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def scored_holdout(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "scored_holdout")
+
+
+def register_views(spark: SparkSession, tables_dir: str, names=TABLES) -> list[str]:
+    """Register the folder's tables as temporary views, so that ``spark.sql`` can query them by name."""
+    for name in names:
+        read_table(spark, tables_dir, name).createOrReplaceTempView(name)
+    return list(names)
