@@ -35,16 +35,16 @@ _MERGE_ROWS = 2_000_000
 class ModelSpec:
     """Sizes of what is sent to the workers, and the smoothing.
 
-    ``filter_bits`` (32 MB by default) is split into ``segments``; ``scale`` is the ratio between
+    ``filter_bits`` (16 MB by default) is split into ``segments``; ``scale`` is the ratio between
     count steps; ``pair_weight`` is the weight of the unigram model against a context's pair counts.
     """
 
-    filter_bits: int = 1 << 28
+    filter_bits: int = 1 << 27
     segments: int = 64
     probes: int = 4
     scale: float = 1.5
-    capacity: int = 1 << 24
-    dictionary_words: int = 1 << 20
+    capacity: int = 1 << 23
+    dictionary_words: int = 1 << 19
     pair_weight: float = 300.0
 
 
@@ -214,11 +214,11 @@ def unigram_model(counts: DataFrame, spec: ModelSpec) -> tuple[UnigramModel, int
         if held > spec.dictionary_words:
             break
         from_count = row.least
-    frequent = counts.filter(F.col("n") >= from_count).toPandas()
-    hashes = frequent["hash"].to_numpy(dtype=np.int64).view(np.uint64)
+    frequent = counts.filter(F.col("n") >= from_count).toArrow()
+    hashes = frequent["hash"].to_numpy().view(np.uint64)
     order = np.argsort(hashes)
     model = UnigramModel(sum(r.tokens for r in bands), sum(r.words for r in bands), hashes[order],
-                         frequent["n"].to_numpy(dtype=np.int64)[order])
+                         frequent["n"].to_numpy()[order])
     return model, from_count
 
 
