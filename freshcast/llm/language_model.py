@@ -28,7 +28,7 @@ from freshcast.session import new_run_dir
 #: Stand-ins for the borders of a text among the word hashes.
 TEXT_START, TEXT_END = np.uint64(0x5AFE0000000001), np.uint64(0x5AFE0000000002)
 COUNTS_SCHEMA = "hash long, n long"
-_MERGE_ROWS = 2_000_000
+_MERGE_ROWS = 1_000_000
 
 
 @dataclass(frozen=True)

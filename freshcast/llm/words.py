@@ -1,6 +1,6 @@
 """Words and word hashes of whole Arrow text columns, computed with numpy over the UTF-8 bytes.
 
-Texts are read in chunks of a few megabytes, so memory stays bounded by the chunk or by the longest
+Texts are read in chunks of about a megabyte, so memory stays bounded by the chunk or by the longest
 single text. A missing text counts as empty. Words end at ASCII separators only, so byte positions
 always fall between characters.
 """
@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-CHUNK_BYTES = 4 << 20
+CHUNK_BYTES = 1 << 20
 _FACTOR = 0x9E3779B97F4A7C15
 
 
@@ -93,11 +93,13 @@ def text_chunks(texts: pa.Array | pa.ChunkedArray) -> Iterator[tuple[int, np.nda
     """(first row, bytes, offsets) of runs of rows holding about CHUNK_BYTES, or one longer text."""
     if isinstance(texts, pa.ChunkedArray):
         texts = texts.combine_chunks()
-    texts = pc.fill_null(texts.cast(pa.large_string()), "")
     if not len(texts):
         return
+    if texts.null_count:
+        texts = pc.fill_null(texts, "")
     _, offsets_buffer, data_buffer = texts.buffers()
-    offsets = np.frombuffer(offsets_buffer, dtype=np.int64)[texts.offset:texts.offset + len(texts) + 1]
+    width = np.int64 if pa.types.is_large_string(texts.type) else np.int32
+    offsets = np.frombuffer(offsets_buffer, dtype=width)[texts.offset:texts.offset + len(texts) + 1].astype(np.int64)
     data = np.frombuffer(data_buffer, dtype=np.uint8) if data_buffer else np.empty(0, dtype=np.uint8)
     row = 0
     while row < len(texts):
