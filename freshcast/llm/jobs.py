@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from freshcast.llm.decontamination import contamination_report
 from freshcast.llm.language_model import score_texts
+from freshcast.llm.simhash import near_duplicates
 from freshcast.sources.tables import read_table
 
 
@@ -17,3 +19,13 @@ def held_out(folds: int, id_col: str = "doc_id") -> Column:
 def score_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Language-model score of every document, learned from four fifths of them."""
     return score_texts(read_table(spark, tables_dir, "documents"), learn_from=~held_out(5))
+
+
+def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """SimHash fingerprint of every document and the group of near copies it belongs to."""
+    return near_duplicates(read_table(spark, tables_dir, "documents"), max_bits=4, shingle_words=4)
+
+
+def benchmark_passages_in_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of every document stands in passages of ten or more words from the benchmark."""
+    return contamination_report(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"), span_words=10)
