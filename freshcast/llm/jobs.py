@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from freshcast.llm.decontamination import contamination_report
 from freshcast.llm.language_model import score_texts
+from freshcast.llm.mixing import mix_sources
 from freshcast.llm.simhash import near_duplicates
+from freshcast.llm.toxicity import score_toxicity
 from freshcast.sources.tables import read_table
 
 
@@ -29,3 +31,13 @@ def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def benchmark_passages_in_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How much of every document stands in passages of ten or more words from the benchmark."""
     return contamination_report(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"), span_words=10)
+
+
+def toxicity_of_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity score of every document, learned from two thirds of the labels."""
+    return score_toxicity(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels"), learn_from=~held_out(3))
+
+
+def mix_of_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often the training mix takes every document, with sources weighed 3 : 1 : 2."""
+    return mix_sources(read_table(spark, tables_dir, "documents"), weights=(3, 1, 2), share=1.5, most=2)
