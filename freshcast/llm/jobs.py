@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from freshcast.llm.decontamination import contamination_report
 from freshcast.llm.language_model import score_texts
 from freshcast.llm.mixing import mix_sources
+from freshcast.llm.nearest import nearest_vectors
+from freshcast.llm.secrets import secrets_report
 from freshcast.llm.simhash import near_duplicates
 from freshcast.llm.toxicity import score_toxicity
 from freshcast.sources.tables import read_table
@@ -41,3 +43,13 @@ def toxicity_of_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def mix_of_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How often the training mix takes every document, with sources weighed 3 : 1 : 2."""
     return mix_sources(read_table(spark, tables_dir, "documents"), weights=(3, 1, 2), share=1.5, most=2)
+
+
+def secrets_in_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Passwords, keys and random strings in every document, by their characters."""
+    return secrets_report(read_table(spark, tables_dir, "documents"))
+
+
+def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 nearest embeddings of every twentieth one."""
+    return nearest_vectors(read_table(spark, tables_dir, "embeddings"), is_query=F.col("vec_id") % 20 == 0, k=20)
