@@ -9,6 +9,8 @@ from freshcast.llm.decontamination import contamination_report
 from freshcast.llm.language_model import score_texts
 from freshcast.llm.mixing import mix_sources
 from freshcast.llm.nearest import nearest_vectors
+from freshcast.llm.personal_data import find_personal_data, label_by_pattern
+from freshcast.llm.quality import score_quality
 from freshcast.llm.secrets import secrets_report
 from freshcast.llm.simhash import near_duplicates
 from freshcast.llm.toxicity import score_toxicity
@@ -53,3 +55,14 @@ def secrets_in_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 20 nearest embeddings of every twentieth one."""
     return nearest_vectors(read_table(spark, tables_dir, "embeddings"), is_query=F.col("vec_id") % 20 == 0, k=20)
+
+
+def quality_of_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality score of every document, learned from two thirds of them and their labels."""
+    return score_quality(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels"), learn_from=~held_out(3))
+
+
+def personal_data_in_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Addresses, card and phone numbers in every document; the random field learns from up to 2,000 of them, labelled by pattern."""
+    docs = read_table(spark, tables_dir, "documents")
+    return find_personal_data(docs, label_by_pattern(docs))

@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from freshcast.llm.linear import logistic, train_linear
 from freshcast.llm.words import NOT_ALPHANUMERIC, Words, words_of
 
 #: Insulting words by theme, lower case.
@@ -114,18 +115,6 @@ def _inputs(table: np.ndarray) -> np.ndarray:
     return np.column_stack([np.ones(len(table)), np.log1p(table * np.where(np.arange(table.shape[1]) == len(LEXICON) + 2, 100, 1))])
 
 
-def train_linear(inputs: np.ndarray, target: np.ndarray, penalty: float = 1.0, rounds: int = 30) -> np.ndarray:
-    """Weights of a logistic regression on soft labels, by Newton steps; the first input is the constant."""
-    weights = np.zeros(inputs.shape[1])
-    ridge = penalty * np.eye(len(weights))
-    ridge[0, 0] = 1e-6
-    for _ in range(rounds):
-        p = 1 / (1 + np.exp(-np.clip(inputs @ weights, -30, 30)))
-        curve = (inputs * (p * (1 - p) + 1e-6)[:, None]).T @ inputs + ridge
-        weights = weights + np.clip(np.linalg.solve(curve, inputs.T @ (target - p) - ridge @ weights), -2, 2)
-    return weights
-
-
 def train_on_votes(table: np.ndarray, labels: np.ndarray) -> np.ndarray:
     """Classifier weights learned from the features and noisy 0/1 labels of the learning rows."""
     ballots = np.column_stack([votes(table), np.where(labels == 1, 1, -1).astype(np.int8)])
@@ -159,7 +148,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, learn_from: Column, thres
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for words in words_of(batch.column(1), NOT_ALPHANUMERIC):
-                found = np.zeros(words.rows) if weights is None else 1 / (1 + np.exp(-_inputs(features(words, lexicon)) @ weights))
+                found = np.zeros(words.rows) if weights is None else logistic(_inputs(features(words, lexicon)) @ weights)
                 ids, learn = (batch.column(k).slice(words.first_row, words.rows) for k in (0, 2))
                 yield pa.RecordBatch.from_arrays([ids, learn, pa.array(found)], names=["id", "learn", "score"])
 
