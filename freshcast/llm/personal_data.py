@@ -173,8 +173,11 @@ def train(features: np.ndarray, labels: np.ndarray, rounds: int = 150, step: flo
     return field
 
 
+_WINDOWS_PER_TEXT = 20
+
+
 def _training_windows(texts: list[str], spans: list[list[tuple[int, int, int]]], size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Windows of ``size`` words around labelled spans and at the start of each text, with a label per word."""
+    """Windows of ``size`` words at the start of each text and around words with a digit or @, with a label per word."""
     features, labels = [], []
     for text, marked in zip(texts, spans):
         byte = lambda at: len(text[:at].encode())
@@ -185,7 +188,8 @@ def _training_windows(texts: list[str], spans: list[list[tuple[int, int, int]]],
             for kind, first, beyond in marked:
                 own[(words.ends > byte(first)) & (words.starts < byte(beyond))] = kind + 1
             shapes = shape_features(words)
-            near = {0} | {int(min(max(0, np.searchsorted(words.starts, byte(first)) - size // 2), len(own) - size)) for _, first, _ in marked[:20]}
+            striking = np.flatnonzero(own | (shapes[:, 1] > 0))[:_WINDOWS_PER_TEXT]
+            near = {0} | {int(min(max(0, at - size // 2), len(own) - size)) for at in striking}
             features += [shapes[k:k + size] for k in near]
             labels += [own[k:k + size] for k in near]
     return np.array(features).reshape(-1, size, len(FEATURE_SIZES)), np.array(labels, dtype=np.int64).reshape(-1, size)

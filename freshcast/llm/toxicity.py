@@ -20,14 +20,14 @@ from pyspark.sql import functions as F
 from freshcast.llm.linear import logistic, train_linear
 from freshcast.llm.words import NOT_ALPHANUMERIC, Words, words_of
 
-#: Insulting words by theme, lower case.
+#: Insulting words by theme, lower case; words with an ordinary meaning in another of these languages are left out.
 LEXICON = {
     "stupidity": "idiot idiots idiotic moron morons moronic stupid stupidity dumb dumbass imbecile halfwit dimwit cretin brainless dummkopf trottel stultus imbécile stupide estúpido tonto",
     "worth": "worthless useless loser losers failure nobody pathetic wertlos versager inútil minable perdedor",
     "filth": "trash garbage scum filth filthy vermin maggot abschaum dreck ordures basura escoria racaille",
-    "disgust": "disgusting repulsive revolting vile nasty sickening widerlich dégoûtant asqueroso",
+    "disgust": "disgusting repulsive revolting nasty sickening widerlich dégoûtant asqueroso",
     "mockery": "clown clowns joke fool fools buffoon jerk freak creep payaso bouffon",
-    "hostility": "hate kill die shut hurt destroy",
+    "hostility": "hate kill hurt destroy",
     "profanity": "fuck fucking fucker shit shitty bitch bastard asshole crap damn arschloch scheiße merde connard mierda cabrón",
 }
 ADDRESSES = "you your youre u du dich tu toi vous te tú usted"
