@@ -63,6 +63,6 @@ def quality_of_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def personal_data_in_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Addresses, card and phone numbers in every document; the random field learns from up to 2,000 of them, labelled by pattern."""
+    """Addresses, card and phone numbers in every document; the random field learns from up to 1,000 of them, labelled by pattern."""
     docs = read_table(spark, tables_dir, "documents")
     return find_personal_data(docs, label_by_pattern(docs))

@@ -173,7 +173,7 @@ def train(features: np.ndarray, labels: np.ndarray, rounds: int = 150, step: flo
     return field
 
 
-_WINDOWS_PER_TEXT = 20
+_WINDOWS_PER_TEXT = 5
 
 
 def _training_windows(texts: list[str], spans: list[list[tuple[int, int, int]]], size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -269,7 +269,7 @@ def _apart(spans: list[tuple[int, int, int]], known: list[tuple[int, int, int]])
     return [span for span, k in zip(spans, at.tolist()) if k == 0 or furthest[k - 1] <= span[1]]
 
 
-def label_by_pattern(docs: DataFrame, max_rows: int = 2_000, max_chars: int = 20_000, choose: Column | None = None, id_col: str = "doc_id",
+def label_by_pattern(docs: DataFrame, max_rows: int = 1_000, max_chars: int = 20_000, choose: Column | None = None, id_col: str = "doc_id",
                      text_col: str = "text") -> DataFrame:
     """A small training table: up to ``max_rows`` texts with a digit or @, of up to ``max_chars`` characters, and their pattern spans."""
 
