@@ -9,10 +9,11 @@ from functools import lru_cache
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-STRICT_INT = r"^-?[0-9]+$"
-STRICT_DECIMAL = r"^-?[0-9]+(\.[0-9]+)?$"
+# ``\z`` is the very end of the text; ``$`` would also match before a final line break.
+STRICT_INT = r"^-?[0-9]+\z"
+STRICT_DECIMAL = r"^-?[0-9]+(\.[0-9]+)?\z"
 # Optional sign, then decimal digits of any script (Unicode category Nd).
-ANY_SCRIPT_INT = r"^[+-]?\p{Nd}+$"
+ANY_SCRIPT_INT = r"^[+-]?\p{Nd}+\z"
 
 
 @lru_cache(maxsize=1)
@@ -30,7 +31,7 @@ def _digit_translation() -> tuple[str, str]:
 
 def strip_unicode_space(text: Column) -> Column:
     """Remove white space of any kind from both ends."""
-    return F.regexp_replace(text, r"(?U)^\s+|\s+$", "")
+    return F.regexp_replace(text, r"(?U)^\s+|\s+\z", "")
 
 
 def any_script_int(text: Column) -> Column:

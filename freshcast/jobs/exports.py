@@ -1,8 +1,7 @@
 """Jobs that write weekly tables in the legacy text forms older tools read.
 
 Each job returns its rendered lines and writes them as text, one folder per week (and kind),
-named as the legacy folders were (``folder=week5ProductMatrix`` and so on), overwriting any
-earlier output. Rendering is built-in string expressions; files are written in parallel.
+named as the legacy folders were (``week5ProductMatrix`` and so on), in a new folder for each run. Rendering is built-in string expressions; files are written in parallel.
 """
 
 from __future__ import annotations

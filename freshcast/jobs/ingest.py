@@ -14,7 +14,7 @@ def ingest_lines(spark: SparkSession, lines: DataFrame, out_dir: str) -> DataFra
     """Parse uploaded lines, quarantine rejects, store typed rows by week; return the stored rows.
 
     ``out_dir/rows`` holds the typed rows partitioned by week and ``out_dir/rejected`` the
-    rejected lines with their reason; both are overwritten, so a rerun replaces, never appends.
+    rejected lines with their reason. ``out_dir`` must be new: a run never appends to an earlier one.
     """
     typed, rejected, _ = sales_text.parse_sales_lines(lines)
     sinks.write_table(rejected, f"{out_dir}/rejected")

@@ -93,12 +93,11 @@ def slice_rows(spark: SparkSession, tables_dir: str, start: int = 10, end: int =
     return rows.select("horizon", "position", "path", "line_no")
 
 
-# Holdout size used for the legacy training rows when no other is given. Full-size feature
-# files hold out 10,000 rows; this default suits sample folders of a few hundred rows.
-LEGACY_HOLDOUT_ROWS = 100
+# Rows that each feature file holds out for validation when no other number is given.
+HOLDOUT_ROWS = 10_000
 
 
-def holdout_split(spark: SparkSession, tables_dir: str, holdout_rows: int = LEGACY_HOLDOUT_ROWS) -> DataFrame:
+def holdout_split(spark: SparkSession, tables_dir: str, holdout_rows: int = HOLDOUT_ROWS) -> DataFrame:
     """Each legacy training row marked 'holdout' (first N positions) or 'train'."""
     rows = holdout_roles(training_rows(spark, tables_dir), holdout_rows)
     return rows.select("horizon", "position", "role")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from freshcast.jobs import features as feature_jobs
-from freshcast.jobs.legacy import LEGACY_HOLDOUT_ROWS, holdout_roles, import_legacy_scoring_rows, training_rows
+from freshcast.jobs.legacy import HOLDOUT_ROWS, holdout_roles, import_legacy_scoring_rows, training_rows
 from freshcast.operators.evaluation import validation_report, with_errors
 from freshcast.operators.lines import distinct_lines
 from freshcast.plans import horizons
@@ -23,12 +23,15 @@ WEEK_HORIZON = {10: HORIZON_NEXT_WEEK, 11: HORIZON_TWO_WEEKS}
 # tables hold out 10,000 rows; this default suits sample folders of a few thousand rows.
 DELIVERY_HOLDOUT_ROWS = 1000
 
+# The same for models fitted on the feature rows of an earlier run, whose samples are smaller still.
+LEGACY_HOLDOUT_ROWS = 100
+
 
 def _legacy_roles(spark: SparkSession, tables_dir: str, holdout_rows: int) -> DataFrame:
     return holdout_roles(training_rows(spark, tables_dir), holdout_rows)
 
 
-def minmax_fit(spark: SparkSession, tables_dir: str, holdout_rows: int = LEGACY_HOLDOUT_ROWS) -> DataFrame:
+def minmax_fit(spark: SparkSession, tables_dir: str, holdout_rows: int = HOLDOUT_ROWS) -> DataFrame:
     """Per horizon and feature: min and max over training rows only (null without training rows)."""
     rows = _legacy_roles(spark, tables_dir, holdout_rows)
     stats = model_ops.minmax_stats(rows.where(F.col("role") == "train"), FEATURE_COLUMNS, ["horizon"])
@@ -37,7 +40,7 @@ def minmax_fit(spark: SparkSession, tables_dir: str, holdout_rows: int = LEGACY_
     return grid.join(stats, ["horizon", "feature"], "left").select("horizon", "feature", "min", "max")
 
 
-def minmax_transform(spark: SparkSession, tables_dir: str, holdout_rows: int = LEGACY_HOLDOUT_ROWS) -> DataFrame:
+def minmax_transform(spark: SparkSession, tables_dir: str, holdout_rows: int = HOLDOUT_ROWS) -> DataFrame:
     """Every legacy training and holdout row scaled with its horizon's training min and max."""
     rows = _legacy_roles(spark, tables_dir, holdout_rows)
     stats = model_ops.minmax_stats(rows.where(F.col("role") == "train"), FEATURE_COLUMNS, ["horizon"])
@@ -72,7 +75,7 @@ def persist_and_reload_model(spark: SparkSession, tables_dir: str,
     keep = ["path", "line_no", "id"]
     before = model_ops.predict(trained.models[HORIZON_NEXT_WEEK], rows, keep).withColumnRenamed("prediction", "before")
     fresh = spark.newSession()
-    reloaded = model_ops.load_model(trained.paths[HORIZON_NEXT_WEEK])
+    reloaded = model_ops.load_model(trained.paths[HORIZON_NEXT_WEEK], fresh)
     fresh_rows = import_legacy_scoring_rows(fresh, tables_dir).where(F.col("week") == 10)
     after_path = new_run_dir(spark, "reloaded_predictions")
     model_ops.predict(reloaded, fresh_rows, keep).write.mode("errorifexists").parquet(after_path)

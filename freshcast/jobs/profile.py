@@ -22,7 +22,7 @@ def delivery_quality_report(spark: SparkSession, tables_dir: str, lateness_days:
 def approx_distinct_clients(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated distinct clients per (week, product), from HyperLogLog++ sketches."""
     lines = tables.deliveries(spark, tables_dir).select("week", "product_id", "client_id")
-    est = approx.approx_distinct(lines, ["week", "product_id"], "client_id", rsd=0.01)
+    est = approx.approx_distinct(lines, ["week", "product_id"], "client_id")
     return est.select("week", "product_id", F.col("estimate").alias("clients_estimate"))
 
 

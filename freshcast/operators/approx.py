@@ -8,23 +8,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def approx_distinct(df: DataFrame, group_cols: list[str], col: str, rsd: float = 0.01,
-                    exact_below: int = 2000) -> DataFrame:
-    """Distinct ``col`` values per group: a HyperLogLog++ estimate (relative std. error ``rsd``),
-    replaced by the exact count for groups whose estimate is under ``exact_below``.
+def approx_distinct(df: DataFrame, group_cols: list[str], col: str, log2_registers: int = 14) -> DataFrame:
+    """Estimated number of distinct ``col`` values per group, from one HyperLogLog sketch each.
 
-    In a small group one register collision is a large relative error (a 3-value group can read
-    as 2), while large groups are where the sketch saves work. The exact counts run as a
-    two-level distinct aggregation over the small groups' rows only.
+    Small groups are counted nearly exactly by the sketch's own sparse form; with 2^14 registers
+    the standard error of large ones is below 1%.
     """
-    sketch = (df.groupBy(*group_cols)
-              .agg(F.approx_count_distinct(col, rsd).cast("double").alias("estimate")))
-    small = sketch.where(F.col("estimate") < float(exact_below)).select(*group_cols)
-    exact = (df.where(F.col(col).isNotNull()).join(small, group_cols, "left_semi")
-             .select(*group_cols, col).distinct()
-             .groupBy(*group_cols).agg(F.count(F.lit(1)).cast("double").alias("_exact")))
-    return (sketch.join(exact, group_cols, "left")
-            .select(*group_cols, F.coalesce("_exact", "estimate").alias("estimate")))
+    return df.groupBy(*group_cols).agg(
+        F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(col, log2_registers)), F.lit(0)).cast("double").alias("estimate"))
 
 
 def approx_quantiles(df: DataFrame, group_cols: list[str], col: str, quantiles: dict[str, float],

@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.regression import GBTRegressor
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from freshcast.functions.predictions import clamp_forecast, truncate_toward_zero
@@ -22,10 +22,11 @@ from freshcast.functions.predictions import clamp_forecast, truncate_toward_zero
 # Boosted-tree settings: squared loss, depth 6, 85% row subsample, 70% feature subsample, 10
 # trees, label not transformed. Each tree's update is 0.3 of its residual fit: MLlib fits every
 # tree after the first to the squared-loss gradient 2 * (y - F), twice the residual, so a step
-# size of 0.15 moves the model by 0.3 of the residual.
+# size of 0.15 moves the model by 0.3 of the residual. Every leaf holds at least 30% of its tree's
+# rows, so that rare demand spikes do not get leaves of their own and spread to look-alike rows.
 SHRINKAGE = 0.3
 GBT_PARAMS = dict(lossType="squared", maxDepth=6, subsamplingRate=0.85, featureSubsetStrategy="0.7",
-                  maxIter=10, stepSize=SHRINKAGE / 2, maxBins=64, seed=17)
+                  maxIter=10, stepSize=SHRINKAGE / 2, maxBins=64, minWeightFractionPerNode=0.3, seed=17)
 
 SCALED_PREFIX = "scaled__"
 
@@ -121,5 +122,7 @@ def save_model(model: PipelineModel, path: str) -> None:
     model.write().save(path)
 
 
-def load_model(path: str) -> PipelineModel:
-    return PipelineModel.load(path)
+def load_model(path: str, spark: SparkSession | None = None) -> PipelineModel:
+    """Load a saved model in ``spark``, or in the active session."""
+    reader = PipelineModel.read()
+    return (reader.session(spark) if spark else reader).load(path)

@@ -19,7 +19,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from freshcast.operators.demand import client_item_demand, weekly_popularity_by_kind
+from freshcast.operators.demand import ITEM_KINDS, client_item_demand, weekly_popularity_by_kind
 from freshcast.operators.lines import demand_or_zero
 from freshcast.streaming.line_store import LineStore, store_exists, write_partitions
 
@@ -75,10 +75,14 @@ class WeeklyAggregateStore:
             return
         stored = self.store.lines(weeks).withColumn("demand", demand_or_zero())
 
-        pop = weekly_popularity_by_kind(stored).join(touched_pop, ["kind", "week", "item_id"], "left_semi")
+        # Only lines of the touched keys are added up again, not their whole weeks.
+        parts = []
+        for kind, item in ITEM_KINDS.items():
+            keys = touched_pop.where(F.col("kind") == kind).select("week", F.col("item_id").alias(item))
+            parts.append(weekly_popularity_by_kind(stored.join(keys, ["week", item], "left_semi")).where(F.col("kind") == kind))
+        pop = parts[0].unionByName(parts[1])
         self._replace_keys(self.popularity_path, pop, touched_pop, ["kind", "week", "item_id"],
                            ["kind", "week"], merge_id)
-        dem = client_item_demand(stored, "product_id").join(
-            touched_dem, ["week", "client_id", "product_id"], "left_semi")
+        dem = client_item_demand(stored.join(touched_dem, ["week", "client_id", "product_id"], "left_semi"), "product_id")
         self._replace_keys(self.demand_path, dem, touched_dem, ["week", "client_id", "product_id"],
                            ["week"], merge_id)

@@ -46,13 +46,16 @@ def work_dir(spark: SparkSession) -> str:
 
     On a cluster this is ``spark.checkpoint.dir``, which must name storage that every executor
     can reach. Only when it is unset (a local run or a test) is a fresh local folder created and
-    registered, so that ``DataFrame.checkpoint`` also works.
+    registered, so that ``DataFrame.checkpoint`` also works; a cluster session without it is an error,
+    since its executors would each write to a disk of their own.
     """
     context = _context(spark)
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured and context is not None:
         configured = context.getCheckpointDir()
     if not configured:
+        if context is None or not context.master.startswith("local") or context.master.startswith("local-cluster"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         configured = tempfile.mkdtemp(prefix="freshcast-")
         spark.conf.set("spark.checkpoint.dir", configured)
     if context is not None and not context.getCheckpointDir():

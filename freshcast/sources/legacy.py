@@ -17,14 +17,15 @@ from freshcast.schema import BASKET_FIELDS, FEATURE_COLUMNS, SCORING_FOLDERS, TR
 INT = r"-?[0-9]+"
 NUM = r"-?[0-9]+(?:\.[0-9]+)?(?:[eE][-+]?[0-9]+)?"
 BASKET_TUPLE = r"\(" + ",".join([INT, INT, INT, INT, NUM, INT, NUM, INT]) + r"\)"
-BASKET_LINE = r"^\((" + INT + r"),CompactBuffer\((" + BASKET_TUPLE + r"(?:, " + BASKET_TUPLE + r")*)\)\)$"
-PAIR_LINE = r"^\((" + INT + r")#(" + INT + r"),(" + INT + r")\)$"
-POPULARITY_LINE = r"^\((" + INT + r"), (" + INT + r")\)$"
+# The tuples are checked one by one, so that a basket can have any number of them.
+BASKET_LINE = r"^\((" + INT + r"),CompactBuffer\((.*)\)\)\z"
+PAIR_LINE = r"^\((" + INT + r")#(" + INT + r"),(" + INT + r")\)\z"
+POPULARITY_LINE = r"^\((" + INT + r"), (" + INT + r")\)\z"
 
 
 def int_list_line(count: int) -> str:
     """A bracketed list of exactly ``count`` integers separated by ', '."""
-    return r"^\[" + INT + r"(?:, " + INT + r"){" + str(count - 1) + r"}\]$"
+    return r"^\[" + INT + r"(?:, " + INT + r"){" + str(count - 1) + r"}\]\z"
 
 
 def folder_of(path: Column) -> Column:
@@ -41,7 +42,7 @@ def _split(lines: DataFrame, ok: Column, reason: str) -> tuple[DataFrame, DataFr
 
 def _folder_kind(lines: DataFrame, suffixes: dict[str, str]) -> DataFrame:
     """Keep lines whose folder is week<w><suffix>; add week and kind."""
-    pattern = r"^week([0-9]+)(" + "|".join(suffixes) + r")$"
+    pattern = r"^week([0-9]+)(" + "|".join(suffixes) + r")\z"
     folder = folder_of(F.col("path"))
     kind = F.regexp_extract(folder, pattern, 2)
     mapping = F.create_map(*[x for s, k in suffixes.items() for x in (F.lit(s), F.lit(k))])
@@ -62,7 +63,9 @@ def _all_cast(cols: list[Column]) -> Column:
 def import_baskets(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """One row per basket element: path, line_no, elem, week, client_id and the eight fields."""
     lines = _folder_kind(lines, {"objectoutput": "basket"})
-    good, bad = _split(lines, F.col("line").rlike(BASKET_LINE), "not a client basket line")
+    elements = F.split(F.regexp_extract("line", BASKET_LINE, 2), r"(?<=\)), (?=\()")
+    ok = F.col("line").rlike(BASKET_LINE) & F.forall(elements, lambda e: e.rlike("^" + BASKET_TUPLE + r"\z"))
+    good, bad = _split(lines, ok, "not a client basket line")
     tuples = F.regexp_extract_all(F.col("line"), F.lit(r"\(([^()]*)\)"), 1)
     exploded = good.select("path", "line_no", "week",
                            F.regexp_extract("line", BASKET_LINE, 1).try_cast("long").alias("client_id"),
@@ -98,7 +101,7 @@ def import_popularity(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def _int_lists(lines: DataFrame, count: int) -> tuple[DataFrame, DataFrame]:
-    body = F.split(F.regexp_extract(F.col("line"), r"^\[(.*)\]$", 1), ", ")
+    body = F.split(F.regexp_extract(F.col("line"), r"^\[(.*)\]\z", 1), ", ")
     values = F.transform(body, lambda v: v.try_cast("long"))
     ok = F.col("line").rlike(int_list_line(count)) & F.forall(values, lambda v: v.isNotNull())
     good, bad = _split(lines.withColumn("_values", values), ok, f"not a list of {count} integers")

@@ -19,13 +19,13 @@ DECIMAL_FIELDS = {7, 9}
 
 def without_cr(line: Column) -> Column:
     """The line without one trailing carriage return."""
-    return F.regexp_replace(line, r"\r$", "")
+    return F.regexp_replace(line, r"\r\z", "")
 
 
 def classify_lines(lines: DataFrame) -> DataFrame:
     """Add ``text`` (line without one trailing \\r) and ``skipped`` (blank or a header line)."""
     text = without_cr(F.col("line"))
-    skipped = text.rlike(r"^\s*$") | (text == F.lit(SALES_CSV_HEADER))
+    skipped = text.rlike(r"^\s*\z") | (text == F.lit(SALES_CSV_HEADER))
     return lines.withColumn("text", text).withColumn("skipped", skipped)
 
 

@@ -12,6 +12,8 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from freshcast.session import new_run_dir
+
 
 def write_partitioned(df: DataFrame, path: str, by: Iterable[str] = ("week",)) -> None:
     """Write ``df`` to the new folder ``path`` as Parquet, one sub-folder per value of ``by``.
@@ -32,13 +34,17 @@ def read_back(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_text_folders(df: DataFrame, path: str, folder_col: str, line_col: str = "line") -> None:
-    """Write ``line_col`` as text into the new folder ``path``, one sub-folder per value of ``folder_col``.
+    """Write ``line_col`` as text into the new folder ``path``, one plainly named sub-folder per value of ``folder_col``.
 
-    The folder column becomes a ``<folder_col>=<value>`` directory, the partitioned layout any
-    Spark reader can prune.
+    The lines are computed once and stored by folder; each of the few folders is then written under
+    its own name, which older tools open directly.
     """
-    (df.select(F.col(folder_col), F.col(line_col).alias("value"))
-     .write.mode("errorifexists").partitionBy(folder_col).text(path))
+    spark = df.sparkSession
+    parts = new_run_dir(spark, "text_parts")
+    df.select(F.col(folder_col).alias("folder"), F.col(line_col).alias("value")).write.partitionBy("folder").parquet(parts)
+    stored = spark.read.parquet(parts)
+    for row in stored.select("folder").distinct().collect():
+        stored.where(F.col("folder") == row.folder).select("value").write.mode("errorifexists").text(f"{path}/{row.folder}")
 
 
 def stage(spark: SparkSession, df: DataFrame, path: str, by: Iterable[str] = ("week",)) -> DataFrame:

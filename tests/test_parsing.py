@@ -91,3 +91,21 @@ def test_plain_decimal_round_trips(spark, value):
     from freshcast.functions.text_forms import plain_decimal
     text = spark.createDataFrame([(value,)], "v double").select(plain_decimal(F.col("v"))).first()[0]
     assert "E" not in text and "." in text and float(text) == value
+
+
+def test_only_one_carriage_return_is_part_of_the_line_end(spark):
+    """A line that was deliberately given two carriage returns keeps one, which is no digit."""
+    from freshcast.sources.sales_text import lenient_demand, parse_sales_lines
+    good = "3,1,1,1,5,7,1,2.5,0,0.0,1"
+    lines = spark.createDataFrame([("f", 1, good + "\r"), ("f", 2, good + "\r\r")], "source_file string, line_no long, line string")
+    typed, rejected, _ = parse_sales_lines(lines)
+    assert ([r.line_no for r in typed.collect()], [r.line_no for r in rejected.collect()]) == ([1], [2])
+    assert [r.raw_demand for r in lenient_demand(lines).orderBy("line_no").collect()] == ["1", "1\r"]
+
+
+def test_basket_of_any_size_loads(spark):
+    from freshcast.sources.legacy import import_baskets
+    line = "(5,CompactBuffer(" + ", ".join(["(1,1,7,2,2.5,0,0.0,2)"] * 50_000) + "))"
+    rows, bad = import_baskets(spark.createDataFrame([("legacy/week5objectoutput/part-0", 1, line), ("legacy/week5objectoutput/part-0", 2, line[:-9])],
+                                                     "path string, line_no long, line string"))
+    assert (rows.count(), [r.line_no for r in bad.collect()]) == (50_000, [2])
