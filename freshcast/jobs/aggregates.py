@@ -1,8 +1,9 @@
 """Jobs over delivery lines: weekly demand, popularity, baskets, pairs and affinity.
 
 Each job takes ``(spark, tables_dir)``, reads the tables it needs from that folder and returns a
-DataFrame. Jobs whose output is a stored table also write it (overwriting) under the session's
-work folder and return the stored copy, which cuts the lineage for later stages.
+DataFrame. Jobs whose output is a stored table write it to ``out_dir``, where a rerun replaces it
+(``sinks.replace_table``), or else to a new folder under the session's work folder. They return the
+stored copy, which cuts the lineage for later stages.
 """
 
 from __future__ import annotations
@@ -10,7 +11,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from freshcast.operators import demand as demand_ops
 from freshcast.operators import pairs as pair_ops
@@ -48,13 +48,11 @@ def depot_popularity_window(spark: SparkSession, tables_dir: str,
     return demand_ops.popularity_window(lines, "depot_id", weeks)
 
 
-def compute_weekly_popularity(spark: SparkSession, tables_dir: str) -> DataFrame:
+def compute_weekly_popularity(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Weekly product and depot popularity, stored per kind and week."""
     lines = demand_lines(tables.deliveries(spark, tables_dir))
     popularity = demand_ops.weekly_popularity_by_kind(lines)
-    path = new_run_dir(spark, "weekly_popularity")
-    sinks.write_partitioned(popularity, path, by=("kind", "week"))
-    return sinks.read_back(spark, path).select("kind", F.col("week").cast("int"), "item_id", "popularity")
+    return sinks.replace_table(popularity, out_dir or new_run_dir(spark, "weekly_popularity"), by=("kind", "week"))
 
 
 def basket_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -63,13 +61,11 @@ def basket_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pair_ops.basket_pairs(lines)
 
 
-def build_weekly_pair_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+def build_weekly_pair_counts(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Weekly co-occurrence counts of products and of depots, stored per kind and week."""
     lines = distinct_lines(tables.deliveries(spark, tables_dir), ["client_id", "product_id", "depot_id"])
     counts = pair_ops.weekly_pair_counts(lines)
-    path = new_run_dir(spark, "weekly_pair_counts")
-    sinks.write_partitioned(counts, path, by=("kind", "week"))
-    return sinks.read_back(spark, path).select("kind", F.col("week").cast("int"), "item_a", "item_b", "clients")
+    return sinks.replace_table(counts, out_dir or new_run_dir(spark, "weekly_pair_counts"), by=("kind", "week"))
 
 
 def _affinity(spark: SparkSession, tables_dir: str, item_col: str, weeks: Sequence[int]) -> DataFrame:
@@ -89,28 +85,20 @@ def depot_affinity(spark: SparkSession, tables_dir: str,
     return _affinity(spark, tables_dir, "depot_id", weeks)
 
 
-def build_client_baskets(spark: SparkSession, tables_dir: str) -> DataFrame:
+def build_client_baskets(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Weekly client baskets (week, client_id, lines), stored per week."""
     lines = distinct_lines(tables.deliveries(spark, tables_dir), ["client_id", *BASKET_FIELDS])
     baskets = pair_ops.client_baskets(lines)
-    path = new_run_dir(spark, "client_baskets")
-    sinks.write_partitioned(baskets, path, by=("week",))
-    return sinks.read_back(spark, path).select(F.col("week").cast("int"), "client_id", "lines")
+    return sinks.replace_table(baskets, out_dir or new_run_dir(spark, "client_baskets"), by=("week",))
 
 
-def partition_sales_by_week(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Distinct sales lines stored as a table partitioned by week (each run writes a new table)."""
+def partition_sales_by_week(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Distinct sales lines stored as a table partitioned by week (a rerun replaces it)."""
     lines = distinct_lines(tables.deliveries(spark, tables_dir), DELIVERY_COLUMNS)
-    path = new_run_dir(spark, "sales_by_week")
-    sinks.write_partitioned(lines, path, by=("week",))
-    return sinks.read_back(spark, path).select(
-        *[F.col(c).cast("int") if c == "week" else F.col(c) for c in DELIVERY_COLUMNS])
+    return sinks.replace_table(lines.select(*DELIVERY_COLUMNS), out_dir or new_run_dir(spark, "sales_by_week"), by=("week",))
 
 
-def partition_requests_by_week(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Forecast requests stored as a table partitioned by request week (each run writes a new table)."""
+def partition_requests_by_week(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Forecast requests stored as a table partitioned by request week (a rerun replaces it)."""
     requests = tables.forecast_requests(spark, tables_dir).select(*REQUEST_COLUMNS)
-    path = new_run_dir(spark, "requests_by_week")
-    sinks.write_partitioned(requests, path, by=("week",))
-    return sinks.read_back(spark, path).select(
-        *[F.col(c).cast("int") if c == "week" else F.col(c) for c in REQUEST_COLUMNS])
+    return sinks.replace_table(requests, out_dir or new_run_dir(spark, "requests_by_week"), by=("week",))

@@ -64,37 +64,31 @@ def training_table_for_weeks(spark: SparkSession, tables_dir: str,
     return labelled_table(_lines_for(spark, tables_dir, spec), spec)
 
 
-def _stored_training_table(spark: SparkSession, tables_dir: str, spec: FeatureSpec, name: str) -> DataFrame:
-    table = labelled_table(_lines_for(spark, tables_dir, spec), spec)
-    path = new_run_dir(spark, name)
-    sinks.write_table(table, path)
-    return sinks.read_back(spark, path)
+def training_table_next_week(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Labelled 32-feature table: history weeks 3 to 7, target week 8 (stored; a rerun replaces it)."""
+    table = labelled_table(_lines_for(spark, tables_dir, NEXT_WEEK), NEXT_WEEK)
+    return sinks.replace_table(table, out_dir or new_run_dir(spark, "training_next_week"))
 
 
-def training_table_next_week(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Labelled 32-feature table: history weeks 3 to 7, target week 8 (stored)."""
-    return _stored_training_table(spark, tables_dir, NEXT_WEEK, "training_next_week")
+def training_table_two_weeks(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Labelled 32-feature table: history weeks 3 to 7, target week 9 (stored; a rerun replaces it)."""
+    table = labelled_table(_lines_for(spark, tables_dir, TWO_WEEKS), TWO_WEEKS)
+    return sinks.replace_table(table, out_dir or new_run_dir(spark, "training_two_weeks"))
 
 
-def training_table_two_weeks(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Labelled 32-feature table: history weeks 3 to 7, target week 9 (stored)."""
-    return _stored_training_table(spark, tables_dir, TWO_WEEKS, "training_two_weeks")
-
-
-def scoring_features(lines: DataFrame, requests: DataFrame, spec: FeatureSpec = SCORING) -> DataFrame:
+def scoring_features(lines: DataFrame, requests: DataFrame, spec: FeatureSpec = SCORING,
+                     weekly: feature_ops.WeeklyTables | None = None) -> DataFrame:
     """id, week and the spec's features for every forecast request of the spec's target weeks."""
     targets = requests.where(F.col("week").isin(list(spec.targets))).select(
         "id", "week", "client_id", "product_id", "depot_id")
-    return feature_ops.feature_table(lines, targets, spec, carry=["id", "week"])
+    return feature_ops.feature_table(lines, targets, spec, carry=["id", "week"], weekly=weekly)
 
 
-def scoring_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Unlabelled 32-feature rows for the week 10 and 11 requests from history weeks 5 to 9 (stored)."""
+def scoring_table(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Unlabelled 32-feature rows for the week 10 and 11 requests from history weeks 5 to 9 (stored; a rerun replaces them)."""
     lines = _lines_for(spark, tables_dir, SCORING, with_targets=False)
     table = scoring_features(lines, tables.forecast_requests(spark, tables_dir))
-    path = new_run_dir(spark, "scoring_table")
-    sinks.write_table(table, path)
-    return sinks.read_back(spark, path)
+    return sinks.replace_table(table, out_dir or new_run_dir(spark, "scoring_table"))
 
 
 def _week8_targets(lines: DataFrame, spec: FeatureSpec) -> DataFrame:

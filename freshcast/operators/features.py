@@ -19,11 +19,13 @@ aggregate per key then yields every slot's lag and top-k at once.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from freshcast.operators.demand import popularity_window
-from freshcast.operators.pairs import affinity_from_items, basket_item_stats
+from freshcast.operators.demand import ITEM_KINDS, popularity_window
+from freshcast.operators.pairs import affinity_from_items, basket_item_stats, symmetric_weights
 from freshcast.operators.skew import split_heavy_join
 from freshcast.spec import FeatureSpec
 
@@ -82,19 +84,46 @@ def item_feature_block(keys: DataFrame, items: DataFrame, weights: DataFrame, it
     return grouped.select(*cols)
 
 
+@dataclass(frozen=True)
+class WeeklyTables:
+    """Stored weekly aggregates of both item kinds, which every history window that holds a week adds up.
+
+    ``popularity`` has (kind, week, item_id, popularity), ``pair_counts`` (kind, week, item_a, item_b, clients).
+    """
+
+    popularity: DataFrame
+    pair_counts: DataFrame
+
+    def affinity(self, kind: str, weeks: tuple[int, ...]) -> DataFrame:
+        return symmetric_weights(self._of(self.pair_counts, kind, weeks), "clients")
+
+    def popularity_window(self, kind: str, weeks: tuple[int, ...]) -> DataFrame:
+        return (self._of(self.popularity, kind, weeks).groupBy(F.col("item_id").alias(ITEM_KINDS[kind]))
+                .agg(F.sum("popularity").alias("popularity")))
+
+    @staticmethod
+    def _of(table: DataFrame, kind: str, weeks: tuple[int, ...]) -> DataFrame:
+        return table.where((F.col("kind") == kind) & F.col("week").isin(list(weeks)))
+
+
 def feature_table(lines: DataFrame, targets: DataFrame, spec: FeatureSpec,
-                  carry: list[str]) -> DataFrame:
+                  carry: list[str], weekly: WeeklyTables | None = None) -> DataFrame:
     """Features for each target row: ``carry`` columns, then the spec's feature columns.
 
     ``lines``: distinct delivery lines with demand read as a number (any weeks; only the
     history weeks are read). ``targets``: rows with client_id, product_id, depot_id and the
-    ``carry`` columns; each target row yields exactly one output row.
+    ``carry`` columns; each target row yields exactly one output row. With ``weekly``, affinity
+    and popularity are summed from those stored tables instead of being counted from the lines.
     """
     history = spec.history
     prod_items = history_items(lines, "product_id", history)
     dep_items = history_items(lines, "depot_id", history)
-    prod_weights = affinity_from_items(prod_items)
-    dep_weights = affinity_from_items(dep_items)
+    if weekly is None:
+        prod_weights, dep_weights = affinity_from_items(prod_items), affinity_from_items(dep_items)
+        prod_pop, dep_pop = (popularity_window(lines, col, history) for col in ("product_id", "depot_id"))
+    else:
+        prod_weights, dep_weights = (weekly.affinity(kind, history) for kind in ("product", "depot"))
+        prod_pop, dep_pop = (weekly.popularity_window(kind, history) for kind in ("product", "depot"))
 
     prod_keys = targets.select("client_id", "product_id").distinct()
     dep_keys = targets.select("client_id", "depot_id").distinct()
@@ -102,8 +131,8 @@ def feature_table(lines: DataFrame, targets: DataFrame, spec: FeatureSpec,
                                     spec.n_slots, spec.rel_products)
     dep_block = item_feature_block(dep_keys, dep_items, dep_weights, "depot_id", "depot",
                                    spec.n_slots, spec.rel_depots)
-    prod_pop = popularity_window(lines, "product_id", history).withColumnRenamed("popularity", "product_popularity")
-    dep_pop = popularity_window(lines, "depot_id", history).withColumnRenamed("popularity", "depot_popularity")
+    prod_pop = prod_pop.withColumnRenamed("popularity", "product_popularity")
+    dep_pop = dep_pop.withColumnRenamed("popularity", "depot_popularity")
 
     out = (targets
            .join(prod_block, ["client_id", "product_id"], "left")

@@ -1,18 +1,21 @@
 """Writing tables: Parquet partitioned by week, text folders and the forecast CSV.
 
-Every writer creates its target folder and fails if it already exists: a run writes into a
-folder of its own (``session.new_run_dir``), so a rerun never appends to, nor deletes, earlier output.
-Writes run in parallel from the executors; nothing is funnelled through one task.
+Plain writers create their target folder and fail if it exists. Output at a fixed place is kept in
+versions: a rerun writes a new version beside the earlier ones and, once that is whole, makes it the
+current one. So readers never see half a table, a run may read the table that it replaces, and
+nothing is deleted. Writes run in parallel from the executors; nothing is funnelled through one task.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+import uuid
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from freshcast.session import new_run_dir
+from freshcast.streaming.line_store import store_exists
 
 
 def write_partitioned(df: DataFrame, path: str, by: Iterable[str] = ("week",)) -> None:
@@ -33,6 +36,33 @@ def read_back(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def current_version(spark: SparkSession, out_dir: str) -> str | None:
+    """The folder of the version of ``out_dir`` that counts, or None before the first."""
+    log = f"{out_dir}/log"
+    if not store_exists(spark, log):
+        return None
+    newest = spark.read.schema("number long, folder string").parquet(log).agg(F.max(F.struct("number", "folder")).alias("newest")).first()["newest"]
+    return f"{out_dir}/{newest.folder}" if newest else None
+
+
+def replace_output(spark: SparkSession, out_dir: str, write: Callable[[str], None]) -> str:
+    """Let ``write`` fill a new version of ``out_dir`` and make it the current one; returns its folder."""
+    before = current_version(spark, out_dir)
+    number = int(before.rsplit("/", 1)[1].split("-")[1]) + 1 if before else 1
+    folder = f"version-{number}-{uuid.uuid4().hex[:8]}"
+    write(f"{out_dir}/{folder}")
+    spark.range(1).select(F.lit(number).cast("long").alias("number"), F.lit(folder).alias("folder")).write.mode("append").parquet(f"{out_dir}/log")
+    return f"{out_dir}/{folder}"
+
+
+def replace_table(df: DataFrame, out_dir: str, by: Iterable[str] = ()) -> DataFrame:
+    """Store ``df`` as the current version of ``out_dir``, with a sub-folder per value of ``by``, and read it back."""
+    spark = df.sparkSession
+    by = list(by)
+    path = replace_output(spark, out_dir, lambda folder: write_partitioned(df, folder, by))
+    return spark.read.parquet(path).select(*[F.col(c).cast(df.schema[c].dataType) if c in by else F.col(c) for c in df.columns])
+
+
 def write_text_folders(df: DataFrame, path: str, folder_col: str, line_col: str = "line") -> None:
     """Write ``line_col`` as text into the new folder ``path``, one plainly named sub-folder per value of ``folder_col``.
 
@@ -47,6 +77,11 @@ def write_text_folders(df: DataFrame, path: str, folder_col: str, line_col: str
         stored.where(F.col("folder") == row.folder).select("value").write.mode("errorifexists").text(f"{path}/{row.folder}")
 
 
+def replace_text_folders(df: DataFrame, out_dir: str, folder_col: str) -> str:
+    """As ``write_text_folders``, into a new version of ``out_dir`` that becomes the current one; returns its folder."""
+    return replace_output(df.sparkSession, out_dir, lambda folder: write_text_folders(df, folder, folder_col))
+
+
 def stage(spark: SparkSession, df: DataFrame, path: str, by: Iterable[str] = ("week",)) -> DataFrame:
     """Write ``df`` once and read it back: later branches share one scan of a small, clean table
     instead of each recomputing it, and the lineage is cut, so a lost executor costs a re-read

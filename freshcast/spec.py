@@ -47,6 +47,15 @@ class FeatureSpec:
         return feature_columns(self.n_slots, self.rel_products, self.rel_depots)
 
 
-NEXT_WEEK = FeatureSpec(history=(3, 4, 5, 6, 7), targets=(8,))
-TWO_WEEKS = FeatureSpec(history=(3, 4, 5, 6, 7), targets=(9,))
-SCORING = FeatureSpec(history=(5, 6, 7, 8, 9), targets=(10, 11))
+def forecast_specs(last_week: int, slots: int = 5) -> tuple[FeatureSpec, FeatureSpec, FeatureSpec]:
+    """Training specs of the next-week and two-weeks models, and the scoring spec, when ``last_week`` is the last one with sales.
+
+    Both models learn from the history that ends two weeks earlier; the scoring rows are for the two weeks that follow.
+    """
+    learned = tuple(range(last_week - 1 - slots, last_week - 1))
+    return (FeatureSpec(learned, (last_week - 1,)), FeatureSpec(learned, (last_week,)),
+            FeatureSpec(tuple(range(last_week - slots + 1, last_week + 1)), (last_week + 1, last_week + 2)))
+
+
+LAST_WEEK = 9
+NEXT_WEEK, TWO_WEEKS, SCORING = forecast_specs(LAST_WEEK)

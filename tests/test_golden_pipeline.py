@@ -39,6 +39,27 @@ def test_training_rows(spark):
     assert got == EXPECTED_ROWS
 
 
+def test_training_rows_from_stored_weekly_tables(spark):
+    lines = golden_lines(spark)
+    spec = FeatureSpec(history=(3, 4), targets=(5,))
+    targets = lines.where("week = 5").select("line_id", "client_id", "product_id", "depot_id", F.col("demand").alias("label"))
+    weekly = features.WeeklyTables(demand.weekly_popularity_by_kind(lines), pairs.weekly_pair_counts(lines))
+    table = features.feature_table(lines, targets, spec, carry=["line_id", "label"], weekly=weekly)
+    assert {r["line_id"]: [r[c] for c in spec.columns] + [r["label"]] for r in table.collect()} == EXPECTED_ROWS
+
+
+def test_related_scores_of_one_line(spark):
+    """Client 1 had products 100 (5 units) and 200 (4) in week 3; both relate to product 100, with weights 2 and 3."""
+    lines = golden_lines(spark)
+    line = lines.where("line_id = 13").select("line_id", "client_id", "product_id", "depot_id")
+    scores = features.related_score_rows(lines, line, "product_id", (3, 4)).where("slot = 1")
+    assert sorted((r.related_id, r.score) for r in scores.collect()) == [(100, 10), (200, 12)]
+    top = {r.slot: r.scores for r in features.top_related(lines, line, "product_id", (3, 4), 3).collect()}
+    assert top == {1: [12, 10, 0], 2: [6, 6, 4]}
+    depots = features.related_score_rows(lines, line, "depot_id", (3, 4)).collect()
+    assert sorted((r.slot, r.related_id, r.score) for r in depots) == [(1, 10, 36), (2, 10, 40)]
+
+
 def test_popularity(spark):
     lines = golden_lines(spark)
     weekly = {(r.week, r.product_id): r.popularity for r in demand.weekly_popularity(lines, "product_id").collect()}

@@ -51,3 +51,7 @@ def test_end_to_end_resumes_without_redoing_stages(spark, small_dir):
     assert success_times(root) == stamps
     assert {r.id for r in first} == {r.id for r in requests.select("id").collect()}
     assert min(r.forecast for r in first) >= 0
+
+    earlier = sales_to_forecast(spark, deliveries, requests, root, holdout_rows=100, last_week=8).collect()
+    assert {r.id for r in earlier} == {r.id for r in requests.where("week = 10").select("id").collect()}
+    assert len([path for path in success_times(root) if "weekly_pair_counts" in path]) == 1
