@@ -7,6 +7,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from freshcast.session import new_run_dir
+
 
 def approx_distinct(df: DataFrame, group_cols: list[str], col: str, log2_registers: int = 14) -> DataFrame:
     """Estimated number of distinct ``col`` values per group, from one HyperLogLog sketch each.
@@ -46,8 +48,9 @@ def _misra_gries(k: int):
             kept = counts - cut
             return kept[kept > 0]
 
-        counters = None
+        counters, rows = None, 0
         for batch in batches:
+            rows += len(batch)
             local = batch.groupby(["item_a", "item_b"]).size()
             counters = local if counters is None else counters.add(local, fill_value=0)
             counters = reduce(counters.astype("int64"))
@@ -55,7 +58,8 @@ def _misra_gries(k: int):
         if out is None or out.empty:
             out = pd.DataFrame({"item_a": pd.Series(dtype="int64"), "item_b": pd.Series(dtype="int64"),
                                 "count": pd.Series(dtype="int64")})
-        yield out[["item_a", "item_b", "count"]]
+        yield out[["item_a", "item_b", "count"]].assign(rows=0)
+        yield pd.DataFrame({"item_a": [0], "item_b": [0], "count": [0], "rows": [rows]})
     return summarize
 
 
@@ -68,13 +72,17 @@ def heavy_pairs(pairs: DataFrame, support: float, error: float) -> DataFrame:
     more by the (k+1)-th largest total, which bounds the undercount of every pair by error * N
     (Agarwal et al., "Mergeable Summaries", 2012). Pairs whose estimate reaches
     (support - error) * N are returned: every pair with f >= support * N is kept and none with
-    f < (support - error) * N. ``count_estimate`` lies in [f - error * N, f].
+    f < (support - error) * N. The pairs are read once: the merged summary and the number of rows
+    are stored, so the cut-off belongs to the very counts it is applied to. ``count_estimate`` lies in [f - error * N, f].
     """
     k = math.ceil(1.0 / error)
-    total = pairs.agg(F.count(F.lit(1)).alias("n")).first()["n"]
+    spark, path = pairs.sparkSession, new_run_dir(pairs.sparkSession, "heavy_pairs")
     local = pairs.select("item_a", "item_b").mapInPandas(
-        _misra_gries(k), "item_a long, item_b long, count long")
-    merged = local.groupBy("item_a", "item_b").agg(F.sum("count").alias("count"))
+        _misra_gries(k), "item_a long, item_b long, count long, rows long")
+    local.groupBy("item_a", "item_b").agg(F.sum("count").alias("count"), F.sum("rows").alias("rows")).write.parquet(path)
+    stored = spark.read.parquet(path)
+    total = stored.agg(F.coalesce(F.sum("rows"), F.lit(0)).alias("n")).first()["n"]
+    merged = stored.where("count > 0").select("item_a", "item_b", "count")
     # The (k+1)-th largest merged count: a bounded top-(k+1), one number to the driver.
     kth = (merged.orderBy(F.desc("count")).limit(k + 1)
            .agg(F.count(F.lit(1)).alias("kept"), F.min("count").alias("smallest")).first())

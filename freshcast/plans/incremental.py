@@ -8,6 +8,8 @@ in between, and writes the result as the next version. Edges whose weight reache
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,18 +40,30 @@ class AffinityTable:
         table = self.spark.read.parquet(self.path).where(F.col("version") == version)
         return table.select("item_id", "related_id", "weight")
 
-    def write(self, weights: DataFrame, version: int) -> None:
-        """Add ``weights`` as a new version; earlier versions are kept, readers take the latest."""
-        (weights.select("item_id", "related_id", "weight", F.lit(int(version)).alias("version"))
+    def weeks(self) -> list[int]:
+        """The weeks that the latest version adds up."""
+        row = self.spark.read.parquet(self.path).where(F.col("version") == self.latest_version()).select("weeks").first()
+        return sorted(row["weeks"])
+
+    def write(self, weights: DataFrame, version: int, weeks: Iterable[int]) -> None:
+        """Add the ``weights`` of ``weeks`` as a new version; earlier versions are kept, readers take the latest."""
+        window = F.array(*(F.lit(int(w)) for w in weeks)).alias("weeks")
+        (weights.select("item_id", "related_id", "weight", window, F.lit(int(version)).alias("version"))
          .write.mode("append").partitionBy("version").parquet(self.path))
 
     def slide(self, lines: DataFrame, item_col: str, drop_week: int, add_week: int) -> None:
-        """Replace the stored weights by those of the window without ``drop_week`` and with ``add_week``."""
+        """Replace the stored weights by those of the window without ``drop_week`` and with ``add_week``.
+
+        A slide that does not fit the stored window, such as a repeated one, is refused.
+        """
         version = self.latest_version()
         if version is None:
             raise ValueError("no stored affinity table to slide")
+        weeks = self.weeks()
+        if drop_week not in weeks or add_week in weeks:
+            raise ValueError(f"cannot drop week {drop_week} and add week {add_week}: the stored weeks are {weeks}")
         parts = self.read().unionByName(week_weights(lines, item_col, drop_week, -1))
         parts = parts.unionByName(week_weights(lines, item_col, add_week, +1))
         updated = (parts.groupBy("item_id", "related_id").agg(F.sum("weight").cast("long").alias("weight"))
                    .where(F.col("weight") > 0))
-        self.write(updated, version + 1)
+        self.write(updated, version + 1, [*(w for w in weeks if w != drop_week), add_week])

@@ -2,9 +2,12 @@
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from freshcast.jobs import incremental, reference_sql
+from freshcast.operators.pairs import affinity
+from freshcast.plans.incremental import AffinityTable
 from freshcast.plans.pipeline import sales_to_forecast
 from freshcast.plans.upsert import WeeklyAggregateStore
 from freshcast.session import new_run_dir
@@ -32,6 +35,17 @@ def test_upsert_job_matches_reference_sql(spark, small_dir):
             reference_sql.load("compute_weekly_popularity"))
 
 
+def test_affinity_slides_once_only(spark):
+    lines = spark.createDataFrame([(w, c, p) for w in (1, 2, 3) for c in range(w + 1) for p in (7, 8)], "week int, client_id long, product_id long")
+    table = AffinityTable(spark, new_run_dir(spark, "slide_test"))
+    table.write(affinity(lines, "product_id", (1, 2)), version=0, weeks=(1, 2))
+    table.slide(lines, "product_id", drop_week=1, add_week=3)
+    assert table.weeks() == [2, 3]
+    assert sorted(table.read().collect()) == sorted(affinity(lines, "product_id", (2, 3)).collect())
+    with pytest.raises(ValueError):
+        table.slide(lines, "product_id", drop_week=1, add_week=3)
+
+
 def success_times(root):
     out = {}
     for dirpath, _, files in os.walk(root):
