@@ -83,10 +83,24 @@ class Words:
 
     def hashes(self) -> np.ndarray:
         """A 64-bit hash per word; words that differ only in the case of A-Z share it."""
-        up, down = _POWERS.upto(len(self.data) + 1)
+        return self._hashes_between(self._sums(), self.starts, self.ends)
+
+    def beginnings(self, sizes: range) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each size in bytes, the words with whole characters up to there, and a hash of that beginning."""
+        sums, after = self._sums(), np.append(self.data, np.uint8(0))
+        for size in sizes:
+            long_enough = np.flatnonzero(self.ends - self.starts >= size)
+            ends = self.starts[long_enough] + size
+            whole = after[ends] & 0xC0 != 0x80
+            yield long_enough[whole], self._hashes_between(sums, ends[whole] - size, ends[whole])
+
+    def _sums(self) -> np.ndarray:
         sums = np.zeros(len(self.data) + 1, dtype=np.uint64)
-        np.cumsum(_LETTER_CODES[self.data] * up[:-1], out=sums[1:])
-        return mix((sums[self.ends] - sums[self.starts]) * down[self.starts])
+        np.cumsum(_LETTER_CODES[self.data] * _POWERS.upto(len(sums))[0][:-1], out=sums[1:])
+        return sums
+
+    def _hashes_between(self, sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        return mix((sums[ends] - sums[starts]) * _POWERS.upto(len(sums))[1][starts])
 
 
 def text_chunks(texts: pa.Array | pa.ChunkedArray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:

@@ -39,3 +39,20 @@ def test_no_labels_and_no_rows(spark):
     none = spark.createDataFrame([], "doc_id long, toxic int")
     assert [r.score for r in score_toxicity(docs, none, F.lit(True)).collect()] == [0.0]
     assert score_toxicity(docs.limit(0), none, F.lit(True)).collect() == []
+
+
+def test_toxic_words_missing_from_the_lexicon_are_learned(spark):
+    """Made-up languages: toxic texts use many words with one beginning, or one whole word, that clean texts use rarely."""
+    rng = random.Random(5)
+    ends = ["ka", "lu", "mé", "to", "ri", "só", "ve", "na"]
+    word = lambda start="": start + "".join(rng.choice(ends) for _ in range(rng.randint(1, 4)))
+    rows = []
+    for k in range(900):
+        toxic = k % 6 == 0
+        marker = (lambda: word("zörg")) if k % 4 < 2 else (lambda: "blé")
+        words = [marker() if rng.random() < (0.05 if toxic else 0.001) else word() for _ in range(rng.randint(100, 300))]
+        rows.append((k, " ".join(words), int(toxic)))
+    table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    found = {r.doc_id: r for r in score_toxicity(table.drop("toxic"), table.select("doc_id", "toxic"), F.col("doc_id") % 5 != 1).collect()}
+    wrong = [k for k, _, toxic in rows if found[k].held_out and found[k].predicted != toxic]
+    assert len(wrong) <= 2
