@@ -19,38 +19,58 @@ from freshcast.session import new_run_dir
 from freshcast.sources.tables import read_table
 
 
-def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """``docs`` without the rejected ids; only those ids move if they are few."""
-    return docs.join(rejected.select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+#: The key that a stage gives every row, since document ids can be missing or repeated.
+ROW = "_row"
+
+
+def _keyed(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """``docs`` with a key of its own for every row, stored so that each reading finds the same keys."""
+    path = new_run_dir(spark, "rows")
+    docs.withColumn(ROW, F.monotonically_increasing_id()).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def _without(rows: DataFrame, rejected: DataFrame) -> DataFrame:
+    """The documents whose row is not rejected; only the rejected keys move if they are few."""
+    return rows.join(rejected.select(ROW), ROW, "left_anti").select(rows.columns).drop(ROW)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents that the toxicity model does not reject."""
-    scores = score_toxicity(docs, read_table(spark, tables_dir, "labels"), learn_from=~held_out(3))
-    return _without(docs, scores.filter("predicted = 1"))
+    """Documents that the toxicity model does not reject; a label counts for every row with its id."""
+    rows = _keyed(spark, docs)
+    labels = rows.select(ROW, "doc_id").join(read_table(spark, tables_dir, "labels"), "doc_id")
+    scores = score_toxicity(rows, labels, learn_from=~held_out(3), id_col=ROW)
+    return _without(rows, scores.filter("predicted = 1"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """One document of each group of near copies: the one with the smallest id."""
-    groups = near_duplicates(docs, max_bits=4, shingle_words=4)
-    return _without(docs, groups.filter("doc_id <> component_id"))
+    """One document of each group of near copies: the one with the smallest id, or any if none has an id."""
+    rows = _keyed(spark, docs)
+    groups = near_duplicates(rows, max_bits=4, shingle_words=4, id_col=ROW)
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", ROW))[ROW]
+    kept = groups.join(rows.select(ROW, "doc_id"), ROW).groupBy("component_id").agg(first.alias(ROW))
+    return _without(rows, groups.join(kept.select(ROW), ROW, "left_anti"))
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents without any passage of ten words from the benchmark."""
-    report = contamination_report(docs, read_table(spark, tables_dir, "benchmark"), span_words=10)
-    return _without(docs, report.filter("contaminated"))
+    rows = _keyed(spark, docs)
+    report = contamination_report(rows, read_table(spark, tables_dir, "benchmark"), span_words=10, id_col=ROW)
+    return _without(rows, report.filter("contaminated"))
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """All documents, with passwords, keys and random strings masked."""
-    return redact_secrets(docs).withColumn("n_chars", F.char_length("text").cast("long"))
+    return redact_secrets(_keyed(spark, docs), id_col=ROW).drop(ROW).withColumn("n_chars", F.char_length("text").cast("long"))
 
 
 def mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """The training mix: documents as often as their source's share asks for, numbered by ``copy``."""
-    taken = mix_sources(docs, weights=(3, 1, 2), share=1.5, most=2).filter("copies > 0").select("doc_id", "copies")
-    return docs.join(taken, "doc_id").withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))).drop("copies")
+    rows = _keyed(spark, docs)
+    taken = (mix_sources(rows, weights=(3, 1, 2), share=1.5, most=2, id_col=ROW, draw_by=F.xxhash64("doc_id", "text"))
+             .filter("copies > 0").select(ROW, "copies"))
+    copy = F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))).alias("copy")
+    return rows.join(taken, ROW).select(*docs.columns, copy)
 
 
 STAGES = [

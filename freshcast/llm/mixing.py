@@ -53,10 +53,11 @@ def _cut(rows: DataFrame, band: Column) -> DataFrame:
 
 
 def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (3, 1, 2), share: float = 1.5, most: float = 2, seed: int = 42,
-                preference: Column | None = None, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source") -> DataFrame:
+                preference: Column | None = None, draw_by: Column | None = None, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source") -> DataFrame:
     """``id_col``, size, source_size, target, copies and taken (size times copies) of every row.
 
-    Reruns choose the same documents, since the random numbers are hashes of id and ``seed``.
+    Reruns choose the same documents, since the random numbers are hashes of ``seed`` and ``draw_by``
+    (the id if missing; give another column where ids change between runs).
     ``preference`` (a positive number, 1 if missing) multiplies a document's inclusion odds. What is
     still missing after the last document that fits goes to the one whose size comes nearest to it.
     Documents without words get only the certain copies. Rows that repeat an id rank together. A
@@ -65,7 +66,8 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (3, 1, 2), share:
     spark = docs.sparkSession
     path = new_run_dir(spark, "mix")
     docs.select(F.col(id_col).alias("id"), F.col(source_col).cast("string").alias("source"), word_count(F.col(text_col)).alias("size"),
-                F.coalesce(preference if preference is not None else F.lit(1.0), F.lit(1.0)).cast("double").alias("preference")).write.parquet(f"{path}/sizes")
+                F.coalesce(preference if preference is not None else F.lit(1.0), F.lit(1.0)).cast("double").alias("preference"),
+                F.xxhash64(F.lit(seed), (F.col(id_col) if draw_by is None else draw_by).cast("string")).alias("draw")).write.parquet(f"{path}/sizes")
     sizes = spark.read.parquet(f"{path}/sizes")
     targets = source_targets(sizes.groupBy("source").agg(F.sum("size").alias("source_size")), weights, share, most)
     rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
@@ -75,7 +77,7 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (3, 1, 2), share:
      .coalesce(1).write.parquet(f"{path}/targets"))
     targets = spark.read.parquet(f"{path}/targets")
 
-    uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col("id").cast("string")), 11) + 0.5) / float(1 << 53)
+    uniform = (F.shiftrightunsigned("draw", 11) + 0.5) / float(1 << 53)
     odds = uniform / (1 - uniform) / (F.col("chance") / (1 - F.col("chance")) * F.col("preference"))
     place = odds / (1 + odds) * BANDS
     ranked = (sizes.join(targets.withColumnRenamed("source", "its_source"), F.col("source").eqNullSafe(F.col("its_source")))
