@@ -12,8 +12,10 @@ from freshcast.llm.nearest import nearest_vectors
 from freshcast.llm.personal_data import find_personal_data, label_by_pattern
 from freshcast.llm.quality import score_quality
 from freshcast.llm.secrets import secrets_report
+from freshcast.llm.sharding import read_shards, shard_of, write_shards
 from freshcast.llm.simhash import near_duplicates
 from freshcast.llm.toxicity import score_toxicity
+from freshcast.session import new_run_dir
 from freshcast.sources.tables import read_table
 
 
@@ -66,3 +68,13 @@ def personal_data_in_documents(spark: SparkSession, tables_dir: str) -> DataFram
     """Addresses, card and phone numbers in every document; the random field learns from up to 1,000 of them, labelled by pattern."""
     docs = read_table(spark, tables_dir, "documents")
     return find_personal_data(docs, label_by_pattern(docs))
+
+
+def documents_in_shards(spark: SparkSession, tables_dir: str, shards: int = 24) -> DataFrame:
+    """Where every document stands after writing them to equal shards, and where it would go with one shard more."""
+    docs, path = read_table(spark, tables_dir, "documents"), new_run_dir(spark, "shards")
+    write_shards(docs, path, weights=[1] * shards)
+    text = F.coalesce("text", F.lit(""))
+    read = ["doc_id", (F.octet_length(text) + 8).cast("long").alias("size"), F.crc32(text).alias("text_crc32")]
+    return read_shards(spark, path, docs.schema, read).select(
+        "doc_id", "size", "text_crc32", F.lit("key").alias("law"), "shard", "slot", shard_of(F.col("doc_id"), [1] * (shards + 1)).alias("grown_shard"))
