@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from freshcast.llm.decontamination import contamination_report
 from freshcast.llm.language_model import score_texts
-from freshcast.llm.mixing import mix_sources
+from freshcast.llm.mixing import mix_sources, word_count
 from freshcast.llm.nearest import nearest_vectors
 from freshcast.llm.personal_data import find_personal_data, label_by_pattern
 from freshcast.llm.quality import score_quality
@@ -44,9 +44,14 @@ def toxicity_of_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return score_toxicity(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels"), learn_from=~held_out(3))
 
 
+def liking(text: Column) -> Column:
+    """Inclusion odds by length: a text of 100 words has half the odds of a very long one."""
+    return (word_count(text) + 1) / (word_count(text) + 101)
+
+
 def mix_of_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """How often the training mix takes every document, with sources weighed 3 : 1 : 2."""
-    return mix_sources(read_table(spark, tables_dir, "documents"), weights=(3, 1, 2), share=1.5, most=2)
+    """How often the training mix takes every document, with sources weighed 3 : 1 : 2 and longer texts preferred."""
+    return mix_sources(read_table(spark, tables_dir, "documents"), weights=(3, 1, 2), share=1.5, most=2, preference=liking(F.col("text")))
 
 
 def secrets_in_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -53,9 +53,13 @@ def _cut(rows: DataFrame, band: Column) -> DataFrame:
 
 
 def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (3, 1, 2), share: float = 1.5, most: float = 2, seed: int = 42,
-                preference: Column | None = None, draw_by: Column | None = None, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source") -> DataFrame:
+                preference: Column | None = None, draw_by: Column | None = None, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
+                with_docs: bool = False) -> DataFrame:
     """``id_col``, size, source_size, target, copies and taken (size times copies) of every row.
 
+    ``with_docs`` adds the struct ``doc`` with all of the row's columns. ``docs`` are then read twice, but never shuffled: only a
+    few numbers for each source decide how often a row is taken.
+
     Reruns choose the same documents, since the random numbers are hashes of ``seed`` and ``draw_by``
     (the id if missing; give another column where ids change between runs).
     ``preference`` (a positive number, 1 if missing) multiplies a document's inclusion odds. What is
@@ -65,41 +69,47 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (3, 1, 2), share:
     """
     spark = docs.sparkSession
     path = new_run_dir(spark, "mix")
-    docs.select(F.col(id_col).alias("id"), F.col(source_col).cast("string").alias("source"), word_count(F.col(text_col)).alias("size"),
+    measured = [F.col(id_col).alias("id"), F.col(source_col).cast("string").alias("source"), word_count(F.col(text_col)).alias("size"),
                 F.coalesce(preference if preference is not None else F.lit(1.0), F.lit(1.0)).cast("double").alias("preference"),
-                F.xxhash64(F.lit(seed), (F.col(id_col) if draw_by is None else draw_by).cast("string")).alias("draw")).write.parquet(f"{path}/sizes")
-    sizes = spark.read.parquet(f"{path}/sizes")
+                F.xxhash64(F.lit(seed), (F.col(id_col) if draw_by is None else draw_by).cast("string")).alias("draw")]
+
+    def stored(table: DataFrame, name: str) -> DataFrame:
+        """Tables of a row per source are small files once stored, so that joins with them need no shuffle."""
+        table.write.parquet(f"{path}/{name}")
+        return spark.read.parquet(f"{path}/{name}")
+
+    sizes = stored(docs.select(*measured), "sizes")
     targets = source_targets(sizes.groupBy("source").agg(F.sum("size").alias("source_size")), weights, share, most)
     rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
-    (targets.withColumn("whole", F.floor(rate + 1e-12)).withColumn("chance", F.greatest(rate - F.col("whole"), F.lit(0.0)))
-     .withColumn("missing", F.greatest(F.col("target") - F.col("whole") * F.col("source_size"), F.lit(0.0)))
-     .withColumn("source_no", F.xxhash64(F.coalesce("source", F.lit("")), F.col("source").isNull()))
-     .coalesce(1).write.parquet(f"{path}/targets"))
-    targets = spark.read.parquet(f"{path}/targets")
+    targets = stored(targets.withColumn("whole", F.floor(rate + 1e-12)).withColumn("chance", F.greatest(rate - F.col("whole"), F.lit(0.0)))
+                     .withColumn("missing", F.greatest(F.col("target") - F.col("whole") * F.col("source_size"), F.lit(0.0)))
+                     .withColumn("source_no", F.xxhash64(F.coalesce("source", F.lit("")), F.col("source").isNull())).coalesce(1), "targets")
 
     uniform = (F.shiftrightunsigned("draw", 11) + 0.5) / float(1 << 53)
     odds = uniform / (1 - uniform) / (F.col("chance") / (1 - F.col("chance")) * F.col("preference"))
     place = odds / (1 + odds) * BANDS
-    ranked = (sizes.join(targets.withColumnRenamed("source", "its_source"), F.col("source").eqNullSafe(F.col("its_source")))
-              .withColumn("place", F.when((F.col("chance") > 0) & (F.col("size") > 0), place))
-              .withColumn("band", F.least(F.floor("place"), F.lit(BANDS - 1))).withColumn("inner", F.floor((F.col("place") - F.col("band")) * BANDS)))
-    waiting = ranked.filter("place is not null").select("id", "source_no", "size", "missing", "place", "band", "inner")
-    first = _cut(waiting, F.col("band")).withColumnsRenamed({"cut": "cut_band", "missing_there": "missing_band"})
+
+    def ranked(rows: DataFrame) -> DataFrame:
+        return (rows.join(targets.withColumnRenamed("source", "its_source"), F.col("source").eqNullSafe(F.col("its_source")))
+                .withColumn("place", F.when((F.col("chance") > 0) & (F.col("size") > 0), place))
+                .withColumn("band", F.least(F.floor("place"), F.lit(BANDS - 1))).withColumn("inner", F.floor((F.col("place") - F.col("band")) * BANDS)))
+
+    waiting = ranked(sizes).filter("place is not null").select("id", "source_no", "size", "missing", "place", "band", "inner")
+    first = stored(_cut(waiting, F.col("band")).withColumnsRenamed({"cut": "cut_band", "missing_there": "missing_band"}), "bands")
     there = waiting.join(first, "source_no").filter("band = cut_band").withColumn("missing", F.col("missing_band"))
-    second = _cut(there, F.col("inner")).withColumnsRenamed({"cut": "cut_inner", "missing_there": "missing_inner"})
+    second = stored(_cut(there, F.col("inner")).withColumnsRenamed({"cut": "cut_inner", "missing_there": "missing_inner"}), "inner_bands")
     last = there.join(second, "source_no").filter("inner = cut_inner")
     order = Window.partitionBy("source_no").orderBy("place", "id").rowsBetween(Window.unboundedPreceding, 0)
     last = last.withColumn("upto", F.sum("size").over(order)).filter("upto > missing_inner")
-    cuts = (last.groupBy("source_no").agg(F.min(F.struct("place", "id")).alias("beyond"),
-                                          F.min_by(F.col("missing_inner") - (F.col("upto") - F.col("size")), F.struct("place", "id")).alias("gap")))
-    cuts.write.parquet(f"{path}/cuts")
-    cuts = spark.read.parquet(f"{path}/cuts")
+    cuts = stored(last.groupBy("source_no").agg(F.min(F.struct("place", "id")).alias("beyond"),
+                                                F.min_by(F.col("missing_inner") - (F.col("upto") - F.col("size")), F.struct("place", "id")).alias("gap")), "cuts")
 
     beyond = F.struct("place", "id") >= F.col("beyond")
     fit = F.struct(F.abs(F.col("size") - F.col("gap")).alias("off"), "place", "id")
-    filler = (waiting.join(cuts, "source_no").filter(beyond).groupBy("source_no").agg(F.min(fit).alias("filler"), F.first("gap").alias("gap"))
-              .filter("filler.off < gap").select("source_no", F.col("filler.id").alias("filler")))
+    filler = stored(waiting.join(cuts, "source_no").filter(beyond).groupBy("source_no").agg(F.min(fit).alias("filler"), F.first("gap").alias("gap"))
+                    .filter("filler.off < gap").select("source_no", F.col("filler.id").alias("filler")), "fillers")
     drawn = F.col("place").isNotNull() & (F.col("beyond").isNull() | ~beyond | F.coalesce(F.col("id") == F.col("filler"), F.lit(False)))
     copies = (F.col("whole") + drawn.cast("long")).cast("long")
-    return (ranked.join(cuts, "source_no", "left").join(filler, "source_no", "left")
-            .select(F.col("id").alias(id_col), "size", "source_size", "target", copies.alias("copies"), (copies * F.col("size")).alias("taken")))
+    rows = docs.select(*measured, F.struct("*").alias("doc")) if with_docs else sizes
+    return (ranked(rows).join(cuts, "source_no", "left").join(filler, "source_no", "left")
+            .select(*["doc"] * with_docs, F.col("id").alias(id_col), "size", "source_size", "target", copies.alias("copies"), (copies * F.col("size")).alias("taken")))

@@ -136,9 +136,14 @@ def secrets_report(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
 
 def redact_secrets(docs: DataFrame, mask: str = "[secret]", id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` with every secret replaced by ``mask``; all columns and rows stay."""
-    spans = (secret_spans(docs, id_col=id_col, text_col=text_col).groupBy(F.col("id").alias("_span_id"))
-             .agg(F.sort_array(F.collect_set(F.struct("first", "beyond"))).alias("_spans")))
+    """``docs`` with every secret replaced by ``mask``; all columns and rows stay.
+
+    The spans are stored first: as long as they are few, texts then need no shuffle to meet them.
+    """
+    path = new_run_dir(docs.sparkSession, "secret_spans")
+    (secret_spans(docs, id_col=id_col, text_col=text_col).groupBy(F.col("id").alias("_span_id"))
+     .agg(F.sort_array(F.collect_set(F.struct("first", "beyond"))).alias("_spans")).write.parquet(path))
+    spans = docs.sparkSession.read.parquet(path)
     text = F.col(text_col)
     start = F.struct(F.lit(0).cast("long").alias("at"), F.lit("").alias("out"))
 

@@ -7,7 +7,7 @@ import pytest
 
 import corpus_pipeline as pipeline
 
-SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
+SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, _row string, copy string"
 PASSAGE = "one two three four five six seven eight nine ten eleven twelve"
 
 
@@ -16,15 +16,22 @@ def plain(seed, words=60):
     return " ".join("".join(rng.choice("abdeiklmnorstu") for _ in range(6)) for _ in range(words))
 
 
-@pytest.fixture(scope="module")
-def run(spark, tmp_path_factory):
+@pytest.fixture(scope="module", params=["stored", "computed"])
+def run(spark, tmp_path_factory, request):
+    """Runs one stage on rows read from Parquet files, or on rows that stand in no file."""
     tables = str(tmp_path_factory.mktemp("tables"))
     spark.createDataFrame([(k, int(k % 5 == 0)) for k in range(100, 500)], "doc_id long, toxic int").write.parquet(f"{tables}/labels.parquet")
     spark.createDataFrame([(1, PASSAGE)], "item_id long, text string").write.parquet(f"{tables}/benchmark.parquet")
 
     def stage(function, rows):
-        docs = spark.createDataFrame([(i, text, "en", "web", len(text)) for i, text in rows], SCHEMA)
-        return function(spark, docs, tables).collect()
+        docs = spark.createDataFrame([(i, text, "en", "web", len(text or ""), "r", "c") for i, text in rows], SCHEMA)
+        if request.param == "stored":
+            path = str(tmp_path_factory.mktemp("docs") / "docs")
+            docs.repartition(3).write.parquet(path)
+            docs = spark.read.parquet(path)
+        out = function(spark, docs, tables)
+        assert out.columns == docs.columns
+        return out.collect()
 
     return stage
 
@@ -70,3 +77,16 @@ def test_the_mix_takes_every_row_at_most_twice(run):
     found = run(pipeline.mix, rows)
     assert len(found) == 60 and set(texts(found)) == set(rows)
     assert max(Counter((r.text, r.copy) for r in found).values()) == 1
+
+
+@pytest.mark.parametrize("name, stage", pipeline.STAGES)
+def test_empty_missing_and_very_long_texts(run, name, stage):
+    assert run(stage, []) == []
+    rows = [(1, None), (2, ""), (3, plain(3, 200_000)), (4, plain(4))]
+    found = set(texts(run(stage, rows)))
+    if name == "near duplicates":
+        assert found == {rows[0], *rows[2:]}
+    elif name != "source mix":
+        assert found == set(rows)
+    else:
+        assert rows[2] in found and found <= set(rows)
