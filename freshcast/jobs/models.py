@@ -20,11 +20,11 @@ from freshcast.sources import tables
 WEEK_HORIZON = {10: HORIZON_NEXT_WEEK, 11: HORIZON_TWO_WEEKS}
 
 # Holdout size for tables built from the delivery lines, when no other is given. Full-size
-# tables hold out 10,000 rows; this default suits sample folders of a few thousand rows.
-DELIVERY_HOLDOUT_ROWS = 1000
+# tables hold out 10,000 rows; this default leaves training rows in sample folders of a few hundred.
+DELIVERY_HOLDOUT_ROWS = 200
 
 # The same for models fitted on the feature rows of an earlier run, whose samples are smaller still.
-LEGACY_HOLDOUT_ROWS = 100
+LEGACY_HOLDOUT_ROWS = 50
 
 
 def _legacy_roles(spark: SparkSession, tables_dir: str, holdout_rows: int) -> DataFrame:

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
@@ -22,11 +23,21 @@ from freshcast.functions.predictions import clamp_forecast, truncate_toward_zero
 # Boosted-tree settings: squared loss, depth 6, 85% row subsample, 70% feature subsample, 10
 # trees, label not transformed. Each tree's update is 0.3 of its residual fit: MLlib fits every
 # tree after the first to the squared-loss gradient 2 * (y - F), twice the residual, so a step
-# size of 0.15 moves the model by 0.3 of the residual. Every leaf holds at least 30% of its tree's
-# rows, so that rare demand spikes do not get leaves of their own and spread to look-alike rows.
+# size of 0.15 moves the model by 0.3 of the residual.
 SHRINKAGE = 0.3
 GBT_PARAMS = dict(lossType="squared", maxDepth=6, subsamplingRate=0.85, featureSubsetStrategy="0.7",
-                  maxIter=10, stepSize=SHRINKAGE / 2, maxBins=64, minWeightFractionPerNode=0.3, seed=17)
+                  maxIter=10, stepSize=SHRINKAGE / 2, maxBins=64, seed=17)
+
+# Rare demand spikes, hundreds of times the usual demand, must not spread to look-alike rows. So a training
+# row whose demand is beyond this quantile weighs less, in proportion: it pulls no more than one at the quantile.
+SPIKE_QUANTILE = 0.99
+
+# Each leaf holds at least a share of its tree's rows. All of these shares let trees reach full depth; which
+# one suits the rows is found by cross-validation of the first trees on at most LEAF_SAMPLE_ROWS training rows.
+LEAF_SHARES = (0.002, 0.02, 0.1)
+LEAF_SAMPLE_ROWS = 20_000
+LEAF_FOLDS = 2
+LEAF_TREES = 3
 
 SCALED_PREFIX = "scaled__"
 
@@ -91,17 +102,50 @@ def scaler_stage(train: DataFrame, features: Sequence[str]) -> SQLTransformer:
     return SQLTransformer(statement=f"SELECT *, {', '.join(parts)} FROM __THIS__")
 
 
+def _trees(**params) -> GBTRegressor:
+    return GBTRegressor(featuresCol="features_vector", labelCol="label_value", weightCol="row_weight", predictionCol="prediction", **params)
+
+
+def choose_leaf_share(prepared: DataFrame, params: dict) -> float:
+    """The share of LEAF_SHARES whose trees have the smallest weighted squared error on training rows left out of their fit.
+
+    ``prepared`` has the columns features_vector, label_value and row_weight. Ties go to the smaller share.
+    """
+    prepared = prepared.select("features_vector", "label_value", "row_weight")
+    fraction = min(1.0, LEAF_SAMPLE_ROWS / max(prepared.count(), 1))
+    # So few rows are fitted fastest in one task; the fits run beside one another.
+    sample = prepared.sample(fraction, seed=params["seed"]).repartition(1).withColumn("fold", F.floor(F.rand(params["seed"]) * LEAF_FOLDS)).persist()
+
+    def squared_error(case: tuple[float, int]) -> float:
+        share, fold = case
+        left_out, rest = sample.where(F.col("fold") == fold), sample.where(F.col("fold") != fold)
+        if left_out.isEmpty() or rest.isEmpty():
+            return 0.0
+        scored = _trees(**{**params, "maxIter": LEAF_TREES}, minWeightFractionPerNode=share).fit(rest).transform(left_out)
+        return scored.agg(F.sum(F.col("row_weight") * F.pow(F.col("label_value") - F.col("prediction"), 2))).first()[0]
+
+    cases = [(share, fold) for share in LEAF_SHARES for fold in range(LEAF_FOLDS)]
+    with ThreadPoolExecutor(max_workers=len(cases)) as pool:
+        errors = list(pool.map(squared_error, cases))
+    sample.unpersist()
+    return min(LEAF_SHARES, key=lambda share: sum(e for (s, _), e in zip(cases, errors) if s == share))
+
+
 def fit_model(train: DataFrame, features: Sequence[str], label: str = "demand",
               params: dict | None = None) -> PipelineModel:
-    """Fit scaling and boosted trees on training rows; returns the fitted pipeline."""
-    features = list(features)
+    """Fit scaling and boosted trees on training rows; returns the fitted pipeline.
+
+    ``params`` replaces GBT_PARAMS. Unless it sets ``minWeightFractionPerNode``, ``choose_leaf_share`` does.
+    """
+    features, params = list(features), dict(params or GBT_PARAMS)
     scaler = scaler_stage(train, features)
     assembler = VectorAssembler(inputCols=[SCALED_PREFIX + c for c in features], outputCol="features_vector")
-    gbt = GBTRegressor(featuresCol="features_vector", labelCol="label_value", predictionCol="prediction",
-                       **(params or GBT_PARAMS))
     prepared = train.withColumn("label_value", F.col(label).cast("double"))
-    pipeline = Pipeline(stages=[scaler, assembler, gbt])
-    return pipeline.fit(prepared)
+    limit = prepared.agg(F.percentile_approx("label_value", SPIKE_QUANTILE)).first()[0]
+    prepared = prepared.withColumn("row_weight", F.lit(max(limit, 1.0)) / F.greatest("label_value", F.lit(max(limit, 1.0))))
+    if "minWeightFractionPerNode" not in params:
+        params["minWeightFractionPerNode"] = choose_leaf_share(assembler.transform(scaler.transform(prepared)), params)
+    return Pipeline(stages=[scaler, assembler, _trees(**params)]).fit(prepared)
 
 
 def predict(model: PipelineModel, rows: DataFrame, keep: Sequence[str]) -> DataFrame:

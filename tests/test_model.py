@@ -36,11 +36,22 @@ def test_planted_signal_is_learned(spark):
     report = summary_metrics(scored).first()
     assert report.rows == 150
     assert report.r2 > 0.8
+    assert max(tree.depth for tree in fitted.stages[-1].trees) > 2
     mean = train.agg(F.avg("demand")).first()[0]
     baseline = holdout.agg(F.avg((F.col("demand") - F.lit(mean)) ** 2)).first()[0]
     assert report.mse < baseline
 
 
+def test_rare_spikes_do_not_spread(spark):
+    """One training row in 100 sells a thousand times as much, for no reason the features show."""
+    holdout, train = horizons.split_by_key(planted(spark, n=1200), "line_id", 200)
+    spiked = train.withColumn("demand", F.when(F.col("line_id") % 100 == 0, 20_000).otherwise(F.col("demand")))
+    fitted = model_ops.fit_model(spiked, FEATURES)
+    error = lambda guess: guess.agg(F.avg((F.col("demand") - F.col("prediction")) ** 2)).first()[0]
+    mean = spiked.agg(F.avg("demand")).first()[0]
+    assert error(model_ops.predict(fitted, holdout, ["demand"])) < error(holdout.withColumn("prediction", F.lit(mean))) / 4
+
+
 def test_reload_gives_identical_predictions(spark, tmp_path):
     holdout, train = horizons.split_by_key(planted(spark), "line_id", 100)
     fitted = model_ops.fit_model(train, FEATURES)
