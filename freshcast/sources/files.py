@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from freshcast.functions.parsing import lenient_int
 from freshcast.schema import REQUEST_COLUMNS, SALES_FIELDS
+from freshcast.session import new_run_dir
 
 SALES_SCHEMA = T.StructType([T.StructField(n, t) for n, t in SALES_FIELDS])
 REQUEST_SCHEMA = T.StructType([T.StructField(c, T.IntegerType() if c == "week" else T.LongType())
@@ -36,13 +37,20 @@ def read_requests_csv(spark: SparkSession, path: str, header: bool = True) -> Da
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Text files as (path, line_no, line), line_no 1-based within each file.
+    """Text files as (path, line_no, line), line_no 1-based within each file, which may be of any size.
 
-    Each file is read whole into one row and split into lines in that row's task, so files are
-    processed in parallel and line numbers are exact; a single file must fit in one task.
+    Only ``\\n`` ends a line, and after the last one there is no further line. Spark reads a large file in
+    blocks, each in its own task. The lines of a block follow one another, so a line's number is the number of
+    lines in earlier blocks plus its place in its own; only the blocks' line counts are brought together. The
+    lines are stored once, so that both steps see the same blocks even if executors come and go between them.
     """
-    files = spark.read.text(path, wholetext=True).select(
-        F.input_file_name().alias("path"), F.col("value").alias("text"))
-    lines = F.split(F.regexp_replace(F.col("text"), r"\n$", ""), "\n", -1)
-    return files.select("path", F.posexplode(lines).alias("_pos", "line")).select(
-        "path", (F.col("_pos") + 1).cast("long").alias("line_no"), "line")
+    stored = new_run_dir(spark, "lines")
+    text = spark.read.option("lineSep", "\n").text(path)
+    (text.select(F.input_file_name().alias("path"), F.col("_metadata.file_block_start").alias("block"),
+                 F.monotonically_increasing_id().alias("place"), F.col("value").alias("line")).write.parquet(stored))
+    lines = spark.read.parquet(stored)
+    earlier = Window.partitionBy("path").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = (lines.groupBy("path", "block").agg(F.count("*").alias("lines"), F.min("place").alias("first"))
+              .withColumn("before", F.coalesce(F.sum("lines").over(earlier), F.lit(0))))
+    number = (F.col("before") + F.col("place") - F.col("first") + 1).alias("line_no")
+    return lines.join(blocks, ["path", "block"]).select("path", number, "line")

@@ -63,3 +63,19 @@ def test_basket_text_round_trip(spark):
     got = sorted((r.client_id, r.depot_id, r.channel_id, r.product_id, r.sale_units, r.sale_amount,
                   r.return_units, r.return_amount, r.demand) for r in back.collect())
     assert got == sorted((r[2], *r[3:]) for r in rows)
+
+
+def test_lines_are_numbered_whatever_the_blocks(spark, tmp_path):
+    """Blocks of 64 bytes cut most lines; some hold no line's start at all."""
+    texts = {"a.txt": "".join(f"line {k} é\r\n" for k in range(300)) + "\n\n" + "long " * 100 + "\nlast, unended", "b.txt": "one\n\n", "c.txt": "", "d.txt": "\n"}
+    for name, text in texts.items():
+        (tmp_path / name).write_bytes(text.encode())
+    want = sorted((name, k + 1, line) for name, text in texts.items() for k, line in enumerate(text.split("\n")[:-1] if text.endswith("\n") or not text else text.split("\n")))
+    whole = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    try:
+        for size in ("64b", "1000b", whole):
+            spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+            found = files.read_lines(spark, str(tmp_path)).collect()
+            assert sorted((r.path.rsplit("/", 1)[1], r.line_no, r.line) for r in found) == want
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", whole)
