@@ -12,7 +12,7 @@ import math
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame, SparkSession
@@ -131,21 +131,28 @@ def choose_leaf_share(prepared: DataFrame, params: dict) -> float:
     return min(LEAF_SHARES, key=lambda share: sum(e for (s, _), e in zip(cases, errors) if s == share))
 
 
-def fit_model(train: DataFrame, features: Sequence[str], label: str = "demand",
-              params: dict | None = None) -> PipelineModel:
-    """Fit scaling and boosted trees on training rows; returns the fitted pipeline.
+def fit_models(train: DataFrame, features: Sequence[str], settings: Sequence[dict], label: str = "demand") -> list[PipelineModel]:
+    """One fitted pipeline of scaling and boosted trees for each of ``settings``, which replace single GBT_PARAMS.
 
-    ``params`` replaces GBT_PARAMS. Unless it sets ``minWeightFractionPerNode``, ``choose_leaf_share`` does.
+    All share the scaling, the row weights and, unless it is set, the leaf size of ``choose_leaf_share``.
     """
-    features, params = list(features), dict(params or GBT_PARAMS)
+    features = list(features)
     scaler = scaler_stage(train, features)
     assembler = VectorAssembler(inputCols=[SCALED_PREFIX + c for c in features], outputCol="features_vector")
-    prepared = train.withColumn("label_value", F.col(label).cast("double"))
-    limit = prepared.agg(F.percentile_approx("label_value", SPIKE_QUANTILE)).first()[0]
-    prepared = prepared.withColumn("row_weight", F.lit(max(limit, 1.0)) / F.greatest("label_value", F.lit(max(limit, 1.0))))
-    if "minWeightFractionPerNode" not in params:
-        params["minWeightFractionPerNode"] = choose_leaf_share(assembler.transform(scaler.transform(prepared)), params)
-    return Pipeline(stages=[scaler, assembler, _trees(**params)]).fit(prepared)
+    labelled = train.withColumn("label_value", F.col(label).cast("double"))
+    limit = F.lit(max(labelled.agg(F.percentile_approx("label_value", SPIKE_QUANTILE)).first()[0], 1.0))
+    prepared = assembler.transform(scaler.transform(labelled.withColumn("row_weight", limit / F.greatest("label_value", limit))))
+    leaf = {}
+    if any("minWeightFractionPerNode" not in s for s in settings):
+        leaf["minWeightFractionPerNode"] = choose_leaf_share(prepared, GBT_PARAMS)
+    fit = lambda own: PipelineModel(stages=[scaler, assembler, _trees(**{**GBT_PARAMS, **leaf, **own}).fit(prepared)])
+    with ThreadPoolExecutor(max_workers=max(1, min(len(settings), 6))) as pool:
+        return list(pool.map(fit, settings))
+
+
+def fit_model(train: DataFrame, features: Sequence[str], label: str = "demand") -> PipelineModel:
+    """Fit scaling and boosted trees on training rows; returns the fitted pipeline."""
+    return fit_models(train, features, [{}], label)[0]
 
 
 def predict(model: PipelineModel, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
