@@ -45,8 +45,10 @@ def lenient_int(raw: Column) -> Column:
     """Read a damaged integer label: the stripped text as an integer; else the text without its
     last character, stripped, as an integer; else 0.
 
-    ' 7 ', '7x', '7.', '12;' give 7, 7, 7, 12; '-3' gives -3; '7.5', '7xy', 'x', '' give 0.
+    ' 7 ', '7x', '7.', '12;' give 7, 7, 7, 12; '-3' gives -3; '7.5', '7xy', 'x', '' give 0. So does
+    an integer that needs more than 64 bits.
     """
-    whole = any_script_int(strip_unicode_space(raw))
+    stripped = strip_unicode_space(raw)
+    whole = F.when(stripped.rlike(ANY_SCRIPT_INT), F.coalesce(any_script_int(stripped), F.lit(0)))
     shortened = raw.substr(F.lit(1), F.greatest(F.length(raw) - 1, F.lit(0)))
     return F.coalesce(whole, any_script_int(strip_unicode_space(shortened)), F.lit(0).cast("long"))

@@ -102,3 +102,13 @@ def partition_requests_by_week(spark: SparkSession, tables_dir: str, out_dir: st
     """Forecast requests stored as a table partitioned by request week (a rerun replaces it)."""
     requests = tables.forecast_requests(spark, tables_dir).select(*REQUEST_COLUMNS)
     return sinks.replace_table(requests, out_dir or new_run_dir(spark, "requests_by_week"), by=("week",))
+
+
+def client_product_lists(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each client's products of each week in one row, an entry of product and demand per line, sorted."""
+    return pair_ops.client_item_lists(demand_lines(tables.deliveries(spark, tables_dir)), "product_id")
+
+
+def client_depot_lists(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each client's depots of each week in one row, an entry of depot and demand per line, sorted."""
+    return pair_ops.client_item_lists(demand_lines(tables.deliveries(spark, tables_dir)), "depot_id")

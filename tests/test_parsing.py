@@ -7,7 +7,7 @@ from freshcast.functions.parsing import lenient_int
 from freshcast.sources import legacy, sales_text
 
 LENIENT = [("7", 7), (" 7 ", 7), ("7x", 7), ("7.", 7), ("12;", 12), ("-3", -3), ("7.5", 0), ("7xy", 0),
-           ("x", 0), ("", 0), ("7e1", 0), ("٧", 7), ("+4", 4), ("7x ", 0)]
+           ("x", 0), ("", 0), ("7e1", 0), ("٧", 7), ("+4", 4), ("7x ", 0), ("12345678901234567890", 0), ("9223372036854775807", 9223372036854775807)]
 
 
 def test_lenient_int(spark):
