@@ -20,7 +20,7 @@ which is right on average.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Generator, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -38,6 +38,7 @@ TEXT_START, TEXT_END = np.uint64(0x5AFE0000000001), np.uint64(0x5AFE0000000002)
 OTHER_WORD = np.uint64(0x5AFE0000000003)
 COUNTS_SCHEMA = "hash long, n long"
 _MERGE_ROWS = 1_000_000
+_LOW_HALF, _PROBE_STRIDE = np.uint64(0xFFFFFFFF), np.uint64(0x9E3779B9)
 
 
 @dataclass(frozen=True)
@@ -131,34 +132,44 @@ class LogFrequencyFilter:
         share = (counts - self.levels[below]) / (self.levels[below + 1] - self.levels[below])
         return below + ((below > 0) & (mix(~hashes) / 2.0 ** 64 < share))
 
-    def _position(self, hashes: np.ndarray, step: int, probe: int) -> np.ndarray:
+    def _positions(self, hashes: np.ndarray, step: int) -> Generator[np.ndarray, np.ndarray | None, None]:
+        """The bit of every hash for one probe after another. Send back which hashes to go on with, or None for all."""
         keyed = mix(hashes + np.uint64(step * 0xD1342543DE82EF95 % (1 << 64)))
-        within = (keyed + np.uint64(probe) * ((keyed >> np.uint64(32)) | np.uint64(1))) % np.uint64(self.segment_bits)
-        return (hashes % np.uint64(self.segments)) * np.uint64(self.segment_bits) + within
+        first, stride = (hashes % np.uint64(self.segments)) * np.uint64(self.segment_bits), (keyed >> np.uint64(32)) | np.uint64(1)
+        for _ in range(self.probes):
+            kept = yield first + (((keyed & _LOW_HALF) * np.uint64(self.segment_bits)) >> np.uint64(32))
+            if kept is not None:
+                keyed, first, stride = keyed[kept], first[kept], stride[kept]
+            keyed = keyed + stride * _PROBE_STRIDE
 
     def add(self, hashes: np.ndarray, counts: np.ndarray) -> None:
         steps = self.steps(hashes, counts)
         for step in range(1, int(steps.max(initial=0)) + 1):
-            for probe in range(self.probes):
-                at = self._position(hashes[steps >= step], step, probe)
+            for at in self._positions(hashes[steps >= step], step):
                 np.bitwise_or.at(self.bits, at >> np.uint64(3), np.left_shift(1, at & np.uint64(7)).astype(np.uint8))
 
     def _holding(self, hashes: np.ndarray, step: int) -> np.ndarray:
         """Positions of the hashes that are stored for a step."""
-        left = np.arange(len(hashes))
+        left, probes = np.arange(len(hashes)), self._positions(hashes, step)
+        at = next(probes)
         for probe in range(self.probes):
-            at = self._position(hashes[left], step, probe)
-            left = left[(self.bits[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8)) & 1 == 1]
+            kept = np.flatnonzero((self.bits[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8)) & 1)
+            left = left[kept]
+            if probe + 1 < self.probes:
+                at = probes.send(kept)
         return left
 
     def lookup(self, hashes: np.ndarray) -> np.ndarray:
         """The count of every hash, found by probing one step after another until one is missing; 0 if it is not stored."""
-        steps, left, step = np.zeros(len(hashes), dtype=np.int64), np.arange(len(hashes)), 1
+        counts, stored = np.zeros(len(hashes)), self._holding(hashes, 1)
+        distinct, at = np.unique(hashes[stored], return_inverse=True)
+        steps, left, step = np.ones(len(distinct), dtype=np.int64), np.arange(len(distinct)), 2
         while len(left) and step < len(self.levels):
-            left = left[self._holding(hashes[left], step)]
+            left = left[self._holding(distinct[left], step)]
             steps[left] = step
             step += 1
-        return self.levels[steps]
+        counts[stored] = self.levels[steps][at]
+        return counts
 
 
 @dataclass(frozen=True)
@@ -207,7 +218,7 @@ def store_pairs(learned: DataFrame, dictionary, segments: PairSegments, path: st
                                               pa.nulls(1, pa.int64())], names=["segment", "bits", "hash", "n"])
 
     (learned.mapInArrow(_counter(dictionary), COUNTS_SCHEMA).select(segments.column().alias("segment"), "hash", "n")
-     .repartition(segments.number, "segment").groupBy("segment", "hash").agg(F.sum("n").alias("n"))
+     .repartitionById(segments.number, F.col("segment")).groupBy("segment", "hash").agg(F.sum("n").alias("n"))
      .mapInArrow(fill, "segment int, bits binary, hash long, n long").write.parquet(path))
     return learned.sparkSession.read.parquet(path)
 
@@ -426,7 +437,7 @@ def score_texts(docs: DataFrame, learn_from: Column, id_col: str = "doc_id", tex
 
     routed = (texts.mapInArrow(_scorer(shared, segments), ROUTED_SCHEMA)
               .unionByName(stored.filter("bits is not null").select("segment", "bits"), allowMissingColumns=True))
-    scored = (routed.repartition(segments.number, "segment").sortWithinPartitions("segment", F.col("bits").isNull())
+    scored = (routed.repartitionById(segments.number, F.col("segment")).sortWithinPartitions("segment", F.col("bits").isNull())
               .mapInArrow(_answerer(segments), SCORED_SCHEMA))
     rare = counts.filter(F.col("n") < from_count)
     single = F.log10((F.coalesce("n", F.lit(0)) + 0.5) / unigrams.denominator) * F.col("uses")
