@@ -106,19 +106,34 @@ def co_train(views: tuple[np.ndarray, np.ndarray], labels: np.ndarray, rounds: i
     return CoTrained(weights, train_linear(odds, labels[given].astype(float)))
 
 
-def score_quality(docs: DataFrame, labels: DataFrame, learn_from: Column, max_sample_rows: int = 20_000, id_col: str = "doc_id", text_col: str = "text",
-                  lang_col: str = "lang", source_col: str = "source", label_col: str = "quality") -> DataFrame:
+def smallest_hashes(ids: DataFrame, rows: int, most: int) -> DataFrame:
+    """At most ``most`` of the ``rows`` rows of ``ids``, chosen by a hash of the column id.
+
+    A bound on the hash, from the row count, leaves little more than ``most`` rows to be sorted.
+    """
+    share = min(1.0, (1.1 * most + 100) / max(rows, 1))
+    bound = min((1 << 63) - 1, int(share * (1 << 64)) - (1 << 63))
+    return ids.filter(F.xxhash64("id") <= F.lit(bound)).orderBy(F.xxhash64("id"), "id").limit(most)
+
+
+def score_quality(docs: DataFrame, labels: DataFrame, learn_from: Column, max_labelled: int = 10_000, max_unlabelled: int = 10_000,
+                  id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang", source_col: str = "source", label_col: str = "quality") -> DataFrame:
     """``id_col``, held_out, score (0 to 1) and predicted (1 from 0.5 on) of every row of ``docs``.
 
-    The classifiers are fitted on at most ``max_sample_rows`` rows for which ``learn_from`` (over
-    ``id_col``) holds, chosen by a hash of the id, labelled or not. Missing texts count as empty, a
-    missing language or source is one of its own, and labels other than 0 and 1 are no labels.
+    The classifiers are fitted on rows for which ``learn_from`` (over ``id_col``) holds: at most
+    ``max_labelled`` with a label and ``max_unlabelled`` without, each chosen by a hash of the id.
+    Missing texts count as empty, a missing language or source is one of its own, and labels other than 0
+    and 1 are no labels.
     Without labels every score is 0.5. Rows that repeat an id keep a row each; other columns are ignored.
     """
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(lang_col).alias("lang"), F.col(source_col).alias("source"),
                        F.coalesce(learn_from, F.lit(False)).alias("learn"))
     known = labels.filter(F.col(label_col).isin(0, 1)).select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("label"))
-    chosen = (rows.filter("learn").select("id").join(known, "id", "left").orderBy(F.xxhash64("id"), "id").limit(max_sample_rows))
+    ids = rows.filter("learn").select("id").join(known, "id", "left")
+    with_label, without = F.col("label").isNotNull(), F.col("label").isNull()
+    sizes = ids.agg(F.count_if(with_label).alias("labelled"), F.count_if(without).alias("unlabelled")).first()
+    chosen = (smallest_hashes(ids.filter(with_label), sizes.labelled, max_labelled)
+              .unionByName(smallest_hashes(ids.filter(without), sizes.unlabelled, max_unlabelled)))
 
     def described(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
         sizes = np.array([len(t) if t else 0 for t in batch.column("text").to_pylist()], dtype=np.int64)
@@ -129,7 +144,7 @@ def score_quality(docs: DataFrame, labels: DataFrame, learn_from: Column, max_sa
             views = [pa.array(list(view)) if len(batch) else pa.array([], type=pa.list_(pa.float64())) for view in described(batch)]
             yield pa.RecordBatch.from_arrays([batch.column("label"), *views], names=["label", "content", "metadata"])
 
-    sample = (rows.join(chosen, "id").select(F.coalesce("label", F.lit(-1)).alias("label"), "text", "lang", "source")
+    sample = (rows.join(F.broadcast(chosen), "id").select(F.coalesce("label", F.lit(-1)).alias("label"), "text", "lang", "source")
               .mapInArrow(describe, "label int, content array<double>, metadata array<double>").toArrow())
     given = sample["label"].to_numpy()
     matrix = lambda name: sample[name].combine_chunks().flatten().to_numpy().reshape(len(sample), -1)

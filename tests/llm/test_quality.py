@@ -24,6 +24,19 @@ def test_held_out_quality_with_few_labels(spark):
     assert sum(right) / len(right) > 0.95
 
 
+def test_rare_labels_are_all_learned_from(spark):
+    """Made-up texts, one label per 1,000 of them: the sample of unlabelled rows leaves the labelled ones in place."""
+    good = F.pmod(F.xxhash64("doc_id"), F.lit(2)) == 0
+    word = lambda k: F.substring(F.md5(F.concat("doc_id", F.lit(f"-{k}"))), 1, 5)
+    sentence = F.concat_ws(" ", *(word(k) for k in range(12)))
+    docs = spark.range(60_000).select(F.col("id").alias("doc_id")).select(
+        "doc_id", F.when(good, sentence).otherwise(F.concat_ws(" ### ", *(word(k % 2) for k in range(12)))).alias("text"),
+        F.lit("en").alias("lang"), F.when(good, "a").otherwise("b").alias("source"), good.cast("int").alias("truth"), F.lit(0).alias("label"))
+    labels = docs.filter("doc_id % 1000 = 0").select("doc_id", F.col("truth").alias("quality"))
+    found = score_quality(docs, labels, F.lit(True), max_unlabelled=500).join(docs.select("doc_id", "truth"), "doc_id")
+    assert found.filter("predicted = truth").count() > 0.97 * 60_000
+
+
 def test_no_labels_and_no_rows(spark):
     docs = spark.createDataFrame([(1, "text", "en", "a")], "doc_id long, text string, lang string, source string")
     none = spark.createDataFrame([], "doc_id long, quality int")
