@@ -35,3 +35,9 @@ def test_pair_and_scoring_plans_have_no_cartesian_or_python(spark, small_dir):
         text = plan_text(df)
         assert "CartesianProduct" not in text and "BroadcastNestedLoopJoin" not in text
         assert "BatchEvalPython" not in text and "ArrowEvalPython" not in text
+
+
+def test_pairs_come_from_gathered_baskets_without_a_self_join(spark, small_dir):
+    text = plan_text(aggregates.basket_pairs(spark, small_dir))
+    assert "Join" not in text
+    assert text.count("Exchange") <= 4
