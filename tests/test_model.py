@@ -52,6 +52,16 @@ def test_rare_spikes_do_not_spread(spark):
     assert error(model_ops.predict(fitted, holdout, ["demand"])) < error(holdout.withColumn("prediction", F.lit(mean))) / 4
 
 
+def test_models_of_one_fit_share_the_prepared_features(spark):
+    data = planted(spark, n=200)
+    models = model_ops.fit_models(data, FEATURES, [{"maxDepth": depth, "maxIter": 2} for depth in (2, 4)])
+    scored, names = model_ops.predict_each(models, data)
+    got = {r.line_id: tuple(r[name] for name in names) for r in scored.collect()}
+    alone = [{r.line_id: r.prediction for r in model_ops.predict(model, data, ["line_id"]).collect()} for model in models]
+    assert got == {key: (alone[0][key], alone[1][key]) for key in alone[0]}
+    assert scored._jdf.queryExecution().optimizedPlan().toString().count("UDF(struct(") == 1
+
+
 def test_reload_gives_identical_predictions(spark, tmp_path):
     holdout, train = horizons.split_by_key(planted(spark), "line_id", 100)
     fitted = model_ops.fit_model(train, FEATURES)
