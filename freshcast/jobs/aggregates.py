@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from freshcast.operators import demand as demand_ops
 from freshcast.operators import pairs as pair_ops
 from freshcast.operators.lines import demand_lines, distinct_lines
+from freshcast.operators.tasks import dealt
 from freshcast.schema import BASKET_FIELDS, DELIVERY_COLUMNS, REQUEST_COLUMNS
 from freshcast.session import new_run_dir
 from freshcast.sources import sinks, tables
@@ -87,8 +88,10 @@ def depot_affinity(spark: SparkSession, tables_dir: str,
 
 def build_client_baskets(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Weekly client baskets (week, client_id, lines), stored per week."""
-    lines = distinct_lines(tables.deliveries(spark, tables_dir), ["client_id", *BASKET_FIELDS])
-    baskets = pair_ops.client_baskets(lines)
+    deliveries = tables.deliveries(spark, tables_dir)
+    rows = deliveries.count()
+    lines = distinct_lines(dealt(deliveries.select("line_id", "week", "client_id", *BASKET_FIELDS), rows, "line_id", "week"))
+    baskets = pair_ops.client_baskets(dealt(lines, rows, "week", "client_id"))
     return sinks.replace_table(baskets, out_dir or new_run_dir(spark, "client_baskets"), by=("week",))
 
 
