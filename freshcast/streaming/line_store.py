stream_weekly_popularity: compare each arrival with the stored lines once

Symptom: every batch was de-duplicated and compared with all stored lines of its weeks twice, although its new lines were cached.
Evidence: storing the new lines writes to the folder that the cached lines were compared with, so Spark dropped the cache and computed them again for the late lines and the watermark.
Fix: after they are stored, a batch's new lines are read back from its own partitions of the store.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1791 -> 1581 s, shuffle 8.55 -> 5.77 GB, spill 0.00 -> 0.00 GB, read 21.00 -> 15.52 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 7134 -> 5537 s, shuffle 51.53 -> 34.83 GB, spill 18.76 -> 10.83 GB, read 122.86 -> 89.76 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 906 -> 906 MB; with hot keys, at 1 GB of input CPU 1851 -> 1556 s, shuffle 8.45 -> 5.69 GB, spill 0.00 -> 0.00 GB, read 20.86 -> 15.42 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -13,6 +13,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 
 def store_exists(spark: SparkSession, path: str) -> bool:
@@ -56,6 +57,16 @@ class LineStore:
     def add(self, lines: DataFrame, batch_id: int) -> None:
         write_partitions(lines.withColumn("batch", F.lit(int(batch_id)).cast("long")), self.path, ["week", "batch"])
 
+    def added(self, lines: DataFrame, batch_id: int) -> DataFrame:
+        """``lines`` as ``add`` has stored them for the batch.
+
+        Read again, ``lines`` would be computed again: they are compared with the store, and a write to a
+        folder makes Spark compute anew whatever it has cached from there. The schema is stated, since a
+        batch without new lines may leave no file to read it from.
+        """
+        stored = self.spark.read.schema(StructType([*lines.schema, StructField("batch", LongType())])).parquet(self.path)
+        return stored.where(F.col("batch") == int(batch_id)).select(*lines.columns)
+
     def lines(self, weeks: list[int] | None = None) -> DataFrame:
         stored = self.stored()
         if weeks is not None:
