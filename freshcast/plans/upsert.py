upsert_weekly_aggregates: add up only lines that are not counted yet

Symptom: every merge read the arriving lines about ten times and all stored lines of their weeks four times, also when nothing was new.
Evidence: the keys that arriving lines touch were found anew for each table, and then added up from all stored lines.
Fix: each week's tables say up to which merge its lines are counted. A merge adds the sums of later lines to them and writes the week as a new version, without a staged copy. A store of the earlier form is counted anew from its lines by the next merge.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1890 -> 715 s, shuffle 8.41 -> 3.10 GB, spill 0.00 -> 0.00 GB, read 7.16 -> 2.27 GB, longest task 20 -> 13 s, peak JVM execution memory of a task 940 -> 772 MB; at 6 GB of input CPU 8078 -> 2784 s, shuffle 50.49 -> 18.45 GB, spill 4.66 -> 0.00 GB, read 43.93 -> 13.73 GB, longest task 20 -> 13 s, peak JVM execution memory of a task 973 -> 973 MB; with hot keys, at 1 GB of input CPU 1679 -> 691 s, shuffle 7.79 -> 2.83 GB, spill 0.00 -> 0.00 GB, read 6.82 -> 2.18 GB, longest task 19 -> 12 s, peak JVM execution memory of a task 1007 -> 772 MB.

@@ -1,25 +1,27 @@
 """Incremental upkeep of weekly aggregates as sales lines keep arriving.
 
-The store keeps every distinct line once (see ``streaming.line_store``) plus two tables
-partitioned by week: weekly popularity (kind, week, item_id, popularity) and client demand
-(week, client_id, product_id, demand). A merge:
+The store keeps every distinct line once (see ``streaming.line_store``) plus two tables: weekly
+popularity (kind, week, item_id, popularity) and client demand (week, client_id, product_id, demand).
+A merge:
 
 1. adds the arriving lines whose line_id is not stored yet;
-2. recomputes, from the stored lines, only the keys that the arriving lines touch;
-3. rewrites only the week partitions holding those keys, with every untouched key unchanged.
+2. adds up the stored lines that the tables do not hold yet, and no others;
+3. adds these sums to the tables' weeks and writes each such week as a new version.
 
-Step 2 depends only on the arriving lines and the store, so merging the same lines again, or
-re-running a merge that stopped half-way, gives the same tables.
+Readers take a week's newest version of popularity, which is written last, and the same version of client
+demand. It also says up to which merge the week's lines are counted. So merging the same lines again
+changes nothing, and what a merge that stopped half-way has left uncounted, the next one counts.
+Earlier versions stay.
 """
 
 from __future__ import annotations
 
-import uuid
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from freshcast.operators.demand import ITEM_KINDS, client_item_demand, weekly_popularity_by_kind
+from freshcast.operators.demand import client_item_demand, weekly_popularity_by_kind
 from freshcast.operators.lines import demand_or_zero
 from freshcast.streaming.line_store import LineStore, store_exists, write_partitions
 
@@ -31,58 +33,52 @@ class WeeklyAggregateStore:
         self.spark = spark
         self.root = root
         self.store = LineStore(spark, root)
-        self.popularity_path = f"{root}/popularity"
-        self.demand_path = f"{root}/client_product_demand"
-
-    def _read(self, path: str) -> DataFrame | None:
-        return self.spark.read.parquet(path) if store_exists(self.spark, path) else None
+        self.popularity_path = f"{root}/popularity_versions"
+        self.demand_path = f"{root}/client_product_demand_versions"
+
+    def _counted(self) -> dict[int, int]:
+        """The newest version of every week: the merge up to which its lines are counted."""
+        if not store_exists(self.spark, self.popularity_path):
+            return {}
+        # The schema is stated, since a merge of lines without items leaves no file to read it from.
+        versions = self.spark.read.schema("week int, merge long").parquet(self.popularity_path)
+        return {r["week"]: r["merge"] for r in versions.groupBy("week").agg(F.max("merge").alias("merge")).collect()}
+
+    def _read(self, path: str, versions: dict[int, int]) -> DataFrame:
+        """The rows of the given version of each week; only these partitions are read."""
+        chosen = [(F.col("week") == week) & (F.col("merge") == merge) for week, merge in versions.items()]
+        return self.spark.read.parquet(path).where(reduce(Column.__or__, chosen, F.lit(False))).withColumn("week", F.col("week").cast("int"))
 
     def popularity(self) -> DataFrame:
-        return self.spark.read.parquet(self.popularity_path).select(
-            "kind", F.col("week").cast("int"), "item_id", "popularity")
+        return self._read(self.popularity_path, self._counted()).select("kind", "week", "item_id", "popularity")
 
     def client_product_demand(self) -> DataFrame:
-        return self.spark.read.parquet(self.demand_path).select(
-            F.col("week").cast("int"), "client_id", "product_id", "demand")
-
-    def _replace_keys(self, path: str, fresh: DataFrame, touched: DataFrame, keys: list[str],
-                      partition_cols: list[str], merge_id: int) -> None:
-        """Rewrite the partitions holding ``touched`` keys: old rows of other keys plus ``fresh``."""
-        weeks = touched.select("week").distinct()
-        old = self._read(path)
-        if old is None:
-            updated = fresh
-        else:
-            kept = (old.withColumn("week", F.col("week").cast("int"))
-                    .join(F.broadcast(weeks), "week", "left_semi")
-                    .join(touched, keys, "left_anti"))
-            updated = kept.unionByName(fresh.select(*kept.columns))
-        staging = f"{self.root}/_staging/{path.rsplit('/', 1)[-1]}/merge={merge_id}-{uuid.uuid4().hex[:8]}"
-        updated.write.mode("errorifexists").parquet(staging)
-        write_partitions(self.spark.read.parquet(staging), path, partition_cols)
+        return self._read(self.demand_path, self._counted()).select("week", "client_id", "product_id", "demand")
+
+    def _replace_keys(self, path: str, weeks: DataFrame, merge_id: int) -> None:
+        """Write whole ``weeks``, in which the touched keys have new sums, as their version of this merge."""
+        write_partitions(weeks.withColumn("merge", F.lit(int(merge_id)).cast("long")), path, ["week", "merge"])
 
     def merge(self, lines: DataFrame, merge_id: int) -> None:
         """Merge arriving lines (deliveries rows, copies allowed) under a rising ``merge_id``."""
         lines = lines.select(*LINE_COLUMNS)
-        new = self.store.new_lines(lines, merge_id)
-        self.store.add(new, merge_id)
+        if lines.isEmpty():
+            return
+        self.store.add(self.store.new_lines(lines, merge_id), merge_id)
 
-        arriving = lines.withColumn("demand", demand_or_zero())
-        touched_pop = weekly_popularity_by_kind(arriving).select("kind", "week", "item_id").distinct()
-        touched_dem = arriving.select("week", "client_id", "product_id").distinct()
-        weeks = [r["week"] for r in arriving.select("week").distinct().collect()]
+        counted = self._counted()
+        new = self.store.lines(after=counted).where(F.col("week").isNotNull()).withColumn("demand", demand_or_zero())
+        weeks = [r["week"] for r in new.select("week").distinct().collect()]
         if not weeks:
             return
-        stored = self.store.lines(weeks).withColumn("demand", demand_or_zero())
-
-        # Only lines of the touched keys are added up again, not their whole weeks.
-        parts = []
-        for kind, item in ITEM_KINDS.items():
-            keys = touched_pop.where(F.col("kind") == kind).select("week", F.col("item_id").alias(item))
-            parts.append(weekly_popularity_by_kind(stored.join(keys, ["week", item], "left_semi")).where(F.col("kind") == kind))
-        pop = parts[0].unionByName(parts[1])
-        self._replace_keys(self.popularity_path, pop, touched_pop, ["kind", "week", "item_id"],
-                           ["kind", "week"], merge_id)
-        dem = client_item_demand(stored.join(touched_dem, ["week", "client_id", "product_id"], "left_semi"), "product_id")
-        self._replace_keys(self.demand_path, dem, touched_dem, ["week", "client_id", "product_id"],
-                           ["week"], merge_id)
+        before = {week: counted[week] for week in weeks if week in counted}
+
+        # What a client's lines of a product came to so far is added up like one more line.
+        sold = new.select("week", "client_id", "product_id", "demand").dropna(subset=["client_id", "product_id"])
+        pop = weekly_popularity_by_kind(new).where(F.col("item_id").isNotNull())
+        if before:
+            sold = sold.unionByName(self._read(self.demand_path, before).drop("merge"))
+            pop = (pop.unionByName(self._read(self.popularity_path, before).drop("merge"))
+                   .groupBy("kind", "week", "item_id").agg(F.sum("popularity").alias("popularity")))
+        self._replace_keys(self.demand_path, client_item_demand(sold, "product_id"), merge_id)
+        self._replace_keys(self.popularity_path, pop, merge_id)

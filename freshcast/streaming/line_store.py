@@ -67,8 +67,11 @@ class LineStore:
         stored = self.spark.read.schema(StructType([*lines.schema, StructField("batch", LongType())])).parquet(self.path)
         return stored.where(F.col("batch") == int(batch_id)).select(*lines.columns)
 
-    def lines(self, weeks: list[int] | None = None) -> DataFrame:
+    def lines(self, weeks: list[int] | None = None, after: dict[int, int] | None = None) -> DataFrame:
+        """The stored lines, if given only of ``weeks``, and without those that a week's batches up to the one in ``after`` stored."""
         stored = self.stored()
         if weeks is not None:
             stored = stored.where(F.col("week").isin(weeks))
+        for week, batch in (after or {}).items():
+            stored = stored.where((F.col("week") != week) | (F.col("batch") > batch))
         return stored.drop("batch").withColumn("week", F.col("week").cast("int"))

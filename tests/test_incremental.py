@@ -6,7 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from freshcast.jobs import incremental, reference_sql
+from freshcast.operators.demand import weekly_popularity_by_kind
 from freshcast.operators.pairs import affinity
+from freshcast.plans import upsert
 from freshcast.plans.incremental import AffinityTable
 from freshcast.plans.pipeline import sales_to_forecast
 from freshcast.plans.upsert import WeeklyAggregateStore
@@ -30,6 +32,24 @@ def test_upsert_equals_rebuild_and_is_idempotent(spark, small_dir):
     compare(store.client_product_demand(), con, reference_sql.load("client_product_demand"))
 
 
+def test_merge_adds_up_only_new_lines(spark, monkeypatch):
+    """Lines without a client or an item, copies, and a merge that stopped before its tables were written."""
+    schema = "line_id long, week int, client_id long, product_id long, depot_id long, demand long"
+    first = spark.createDataFrame([(1, 3, 1, 10, 5, 2), (1, 3, 1, 10, 5, 2), (2, 3, None, 10, 5, None), (3, 4, 1, None, 5, 4), (4, None, 1, 10, 5, 9)], schema)
+    second = spark.createDataFrame([(1, 3, 1, 10, 5, 2), (5, 3, 1, 10, 6, 7)], schema)
+    store = WeeklyAggregateStore(spark, new_run_dir(spark, "upsert_test"))
+    added = []
+    monkeypatch.setattr(upsert, "weekly_popularity_by_kind", lambda lines: added.append(lines.count()) or weekly_popularity_by_kind(lines))
+    store.merge(first.limit(0), merge_id=0)
+    store.merge(first, merge_id=1)
+    store.store.add(store.store.new_lines(second, 2), 2)
+    store.merge(second, merge_id=3)
+    store.merge(second, merge_id=4)
+    assert added == [3, 1]
+    assert sorted(tuple(r) for r in store.popularity().collect()) == [("depot", 3, 5, 2), ("depot", 3, 6, 7), ("depot", 4, 5, 4), ("product", 3, 10, 9)]
+    assert [tuple(r) for r in store.client_product_demand().collect()] == [(3, 1, 10, 9)]
+
+
 def test_upsert_job_matches_reference_sql(spark, small_dir):
     compare(incremental.upsert_weekly_aggregates(spark, small_dir), duck(small_dir),
             reference_sql.load("compute_weekly_popularity"))
